@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketscope.operators import enrich
+from ticketscope.operators import enrich, quality
 from ticketscope.plans import reports, ticket_reports
+from ticketscope.sources import catalog
 from ticketscope.sources.desk import read_desk, read_table
 
 
@@ -224,3 +225,69 @@ def approx_resolution_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_members_per_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members served per agent."""
     return ticket_reports.approx_distinct_members_per_agent(read_table(spark, folder, "support_tickets"))
+
+
+# Ingestion and data quality. Ingest jobs write their clean table (and
+# quarantine) into the `database` of the session catalog, replacing earlier
+# contents, and return the saved table read back.
+
+DATABASE = "ticketscope"
+
+
+def ingest_tickets(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Clean tickets saved as `tickets_clean`; rejected rows saved as `tickets_quarantine`."""
+    raw = read_table(spark, folder, "support_tickets")
+    catalog.save_table(quality.ticket_quarantine(raw), database, "tickets_quarantine")
+    return spark.table(catalog.save_table(quality.clean_tickets(raw), database, "tickets_clean"))
+
+
+def ticket_quarantine(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Rejected ticket rows with the reason, saved as `tickets_quarantine`."""
+    raw = read_table(spark, folder, "support_tickets")
+    return spark.table(catalog.save_table(quality.ticket_quarantine(raw), database, "tickets_quarantine"))
+
+
+def ingest_members(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Clean member dimension saved as `members_clean`."""
+    raw = read_table(spark, folder, "members")
+    return spark.table(catalog.save_table(quality.clean_members(raw), database, "members_clean"))
+
+
+def ingest_agents(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Clean agent dimension saved as `agents_clean`."""
+    raw = read_table(spark, folder, "agents")
+    return spark.table(catalog.save_table(quality.clean_agents(raw), database, "agents_clean"))
+
+
+def ingest_surveys(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+    """Clean survey responses saved as `surveys_clean`; bad ratings as `surveys_quarantine`."""
+    raw = read_table(spark, folder, "survey_responses")
+    catalog.save_table(quality.survey_quarantine(raw), database, "surveys_quarantine")
+    return spark.table(catalog.save_table(quality.clean_surveys(raw), database, "surveys_clean"))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows per data-quality check across the desk tables."""
+    d = read_desk(spark, folder)
+    return quality.data_quality_summary(d.tickets, d.agents, d.members, d.surveys)
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that name no row of the table they refer to."""
+    d = read_desk(spark, folder)
+    return quality.orphan_references(d.tickets, d.agents, d.members, d.surveys)
+
+
+def duplicate_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets with more than one survey row."""
+    return quality.duplicate_surveys(read_table(spark, folder, "survey_responses"))
+
+
+def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets whose status disagrees with their close time."""
+    return quality.status_mismatch(read_table(spark, folder, "support_tickets"))
+
+
+def sample_tickets(spark: SparkSession, folder: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
+    """A repeatable 10% sample of tickets."""
+    return quality.sample_tickets(read_table(spark, folder, "support_tickets"), rate, seed)
