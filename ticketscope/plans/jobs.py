@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketscope.operators import enrich, quality
+from ticketscope.operators import changefeed, enrich, quality
 from ticketscope.plans import reports, ticket_reports
 from ticketscope.sources import catalog
 from ticketscope.sources.desk import read_desk, read_table
+from ticketscope.sources.schemas import TICKET_COLUMNS
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,3 +292,42 @@ def status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def sample_tickets(spark: SparkSession, folder: str, rate: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable 10% sample of tickets."""
     return quality.sample_tickets(read_table(spark, folder, "support_tickets"), rate, seed)
+
+
+# The ticket change feed.
+
+def apply_ticket_updates(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Start a current-state table from the snapshot, merge the feed into it, read it back.
+
+    The table lives at `path` (default: a fresh folder under the session's
+    checkpoint folder); the merge rewrites only the creation months it touches.
+    """
+    table = changefeed.TicketStateTable(spark, path or catalog.run_folder(spark, "tickets_current"))
+    table.initialize(read_table(spark, folder, "support_tickets"))
+    table.merge(read_table(spark, folder, "ticket_updates"))
+    return table.read()
+
+
+def ticket_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of ticket states from the change feed."""
+    return changefeed.state_history(read_table(spark, folder, "ticket_updates"))
+
+
+def agent_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent hand-overs per changed ticket."""
+    return changefeed.agent_reassignments(read_table(spark, folder, "support_tickets"),
+                                          read_table(spark, folder, "ticket_updates"))
+
+
+def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Team SLA share over current ticket states after the feed is applied."""
+    d = read_desk(spark, folder)
+    current = changefeed.current_tickets(d.tickets, read_table(spark, folder, "ticket_updates"))
+    facts = enrich.build_facts(current.select(*TICKET_COLUMNS), d.agents, d.members, d.surveys)
+    return reports.team_sla_with_volume(facts)
+
+
+def late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows delivered after a newer change of the same ticket."""
+    raw = spark.read.parquet(f"{folder.rstrip('/')}/ticket_updates.parquet")
+    return changefeed.late_changes(changefeed.arrival_order(raw))

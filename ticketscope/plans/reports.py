@@ -82,6 +82,11 @@ def team_sla(facts: DataFrame) -> DataFrame:
     return facts.groupBy("team").agg(sla_percent().alias("sla_pct"))
 
 
+def team_sla_with_volume(facts: DataFrame) -> DataFrame:
+    """Rows and SLA share per team."""
+    return facts.groupBy("team").agg(rows().alias("tickets"), sla_percent().alias("sla_pct"))
+
+
 def daily_volume(facts: DataFrame) -> DataFrame:
     """Rows created per day, by day."""
     return (facts.groupBy(calendar_date("created_at").alias("day"))
