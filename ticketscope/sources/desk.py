@@ -15,6 +15,20 @@ class MissingColumnError(ValueError):
     """A raw table lacks a column that the jobs require."""
 
 
+# Columns found in each file, per Spark application: a file's footer is read
+# once per session, after which tables are read with their declared schema
+# and no inference at all.
+_FILE_COLUMNS: dict[tuple[str, str], frozenset[str]] = {}
+
+
+def file_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    """Column names stored in a Parquet file or folder (footer read once per session)."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FILE_COLUMNS:
+        _FILE_COLUMNS[key] = frozenset(spark.read.parquet(path).columns)
+    return _FILE_COLUMNS[key]
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project a raw DataFrame onto the declared schema of table `name`.
 
@@ -38,8 +52,17 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet` with the declared schema of that table."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
+    """Read `<folder>/<name>.parquet` with the declared schema of that table.
+
+    Fails when the file lacks a required column; optional columns it lacks
+    read as NULL.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    have = file_columns(spark, path)
+    missing = [c for c in REQUIRED[name] if c not in have]
+    if missing:
+        raise MissingColumnError(f"{name} lacks required column(s): {', '.join(missing)}")
+    return spark.read.schema(DESK_SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
