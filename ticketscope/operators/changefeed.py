@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ticketscope.sources.schemas import TICKET_COLUMNS
 
@@ -140,7 +141,16 @@ class TicketStateTable:
                                F.lit(None).cast("long").alias("last_change_id"),
                                F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
                                self._month().alias(self.PART))
-        rows.write.mode("overwrite").partitionBy(self.PART).parquet(self.path)
+        (rows.repartitionByRange(self.PART, "ticket_id")
+         .write.mode("overwrite").partitionBy(self.PART).parquet(self.path))
+
+    def exists(self) -> bool:
+        """Whether the table has been initialized."""
+        try:
+            self.spark.read.parquet(self.path)
+            return True
+        except AnalysisException:
+            return False
 
     def read(self) -> DataFrame:
         """The stored rows, with internal columns dropped."""
@@ -173,5 +183,6 @@ class TicketStateTable:
         # the shared checkpoint folder first; this also cuts the lineage.
         rewritten = rewritten.checkpoint(eager=True)
         (rewritten.select(*TICKET_COLUMNS, "last_change_id", "last_changed_at", self.PART)
+         .repartitionByRange(self.PART, "ticket_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.PART).parquet(self.path))

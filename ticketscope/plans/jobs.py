@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketscope.operators import changefeed, enrich, quality
-from ticketscope.plans import reports, ticket_reports
-from ticketscope.sources import catalog
+from ticketscope.plans import refresh, reports, ticket_reports
+from ticketscope.sources import catalog, export
 from ticketscope.sources.desk import read_desk, read_table
 from ticketscope.sources.schemas import TICKET_COLUMNS
+from ticketscope.streaming import aggregates, incremental, upsert
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,3 +332,90 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows delivered after a newer change of the same ticket."""
     raw = spark.read.parquet(f"{folder.rstrip('/')}/ticket_updates.parquet")
     return changefeed.late_changes(changefeed.arrival_order(raw))
+
+
+# Publishing.
+
+def dashboard_refresh(spark: SparkSession, folder: str, database: str = "support_desk",
+                      table: str = "dashboard_data", sample_dir: str | None = None) -> DataFrame:
+    """Build, save and publish the dashboard; return the saved table read back."""
+    done = refresh.refresh_dashboard(read_desk(spark, folder), database, table,
+                                     sample_dir or catalog.run_folder(spark, "dashboard_sample"))
+    return spark.table(done.table)
+
+
+def export_sample_csv(spark: SparkSession, folder: str, out: str | None = None, n: int = 100) -> DataFrame:
+    """Write the first n wide rows by ticket id as CSV and return the file read back."""
+    return export.export_sample(_facts(spark, folder), out or catalog.run_folder(spark, "sample_csv"), n)
+
+
+def report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the wide table and three reports as views; read the weekly summary back."""
+    facts = _facts(spark, folder)
+    refresh.publish_reports(facts, {"agent_weekly_summary": reports.agent_weekly_summary,
+                                    "daily_metrics": reports.daily_metrics,
+                                    "team_csat_trends": reports.team_csat_trends})
+    return spark.table("agent_weekly_summary")
+
+
+# Streaming. Each job streams the folder's Parquet files (and any later files
+# whose names start the same way) to the end of what has arrived, keeping
+# progress and results under `root` (default: a fresh folder under the
+# session's checkpoint folder), then returns the current result.
+
+def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
+    return (root or catalog.run_folder(spark, purpose)).rstrip("/")
+
+
+def _source(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def stream_ticket_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Upsert the streamed change feed into the current-state ticket table."""
+    r = _root(spark, root, "ticket_upsert")
+    table = changefeed.TicketStateTable(spark, f"{r}/current")
+    if not table.exists():
+        table.initialize(read_table(spark, folder, "support_tickets"))
+    feed = aggregates.stream_table(spark, _source(folder, "ticket_updates"), "ticket_updates")
+    aggregates.run_to_end(upsert.start_ticket_upsert(table, feed, f"{r}/_progress"))
+    return table.read()
+
+
+def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hourly ticket, SLA-hit and open counts from streamed tickets."""
+    r = _root(spark, root, "hourly_volume")
+    sink = aggregates.hourly_sink(spark, f"{r}/partials")
+    stream = aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets")
+    aggregates.run_to_end(sink.start(stream, aggregates.hourly_partials, f"{r}/_progress"))
+    return aggregates.hourly_volume(sink)
+
+
+def stream_daily_sla(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily count, mean resolution and SLA share from streamed tickets."""
+    r = _root(spark, root, "daily_sla")
+    sink = aggregates.daily_sink(spark, f"{r}/partials")
+    stream = aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets")
+    aggregates.run_to_end(sink.start(stream, aggregates.daily_partials, f"{r}/_progress"))
+    return aggregates.daily_sla(sink)
+
+
+def stream_team_csat(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Running responses and mean CSAT per team from streamed survey responses."""
+    r = _root(spark, root, "team_csat")
+    sink = aggregates.team_csat_sink(spark, f"{r}/partials")
+    responses = aggregates.stream_table(spark, _source(folder, "survey_responses"), "survey_responses")
+    matched = aggregates.team_csat_stream(responses, read_table(spark, folder, "support_tickets"),
+                                          read_table(spark, folder, "agents"))
+    aggregates.run_to_end(sink.start(matched, aggregates.team_csat_partials, f"{r}/_progress"))
+    return aggregates.team_csat(sink)
+
+
+def incremental_dashboard_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the incrementally kept wide table up to date with arrived tickets and responses."""
+    r = _root(spark, root, "incremental_dashboard")
+    dash = incremental.IncrementalDashboard(spark, r, read_table(spark, folder, "agents"),
+                                            read_table(spark, folder, "members"))
+    dash.run(aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets"),
+             aggregates.stream_table(spark, _source(folder, "survey_responses"), "survey_responses"))
+    return dash.read()
