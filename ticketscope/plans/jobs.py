@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketscope.operators import changefeed, enrich, quality
+from ticketscope.operators import changefeed, effects, enrich, models, quality
 from ticketscope.plans import refresh, reports, ticket_reports
 from ticketscope.sources import catalog, export
 from ticketscope.sources.desk import read_desk, read_table
@@ -419,3 +419,22 @@ def incremental_dashboard_append(spark: SparkSession, folder: str, root: str | N
     dash.run(aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets"),
              aggregates.stream_table(spark, _source(folder, "survey_responses"), "survey_responses"))
     return dash.read()
+
+
+# Models.
+
+def csat_rating_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Held-out rating predictions from a model trained on 80% of tickets (model saved)."""
+    return models.csat_rating_model(_facts(spark, folder),
+                                    model_path or catalog.run_folder(spark, "csat_model"))
+
+
+def sla_breach_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Held-out SLA-breach probabilities from creation-time features (model saved)."""
+    resolved = enrich.join_agents(_resolved(spark, folder), read_table(spark, folder, "agents"))
+    return models.sla_breach_model(resolved, model_path or catalog.run_folder(spark, "breach_model"))
+
+
+def agent_csat_adjusted(spark: SparkSession, folder: str, lam: float = 5.0) -> DataFrame:
+    """Agent CSAT adjusted for member leniency, from a ridge two-way effects fit."""
+    return effects.agent_csat_adjusted(_facts(spark, folder), lam)
