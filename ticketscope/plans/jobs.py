@@ -129,6 +129,11 @@ def csat_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.csat_heatmap(_facts(spark, folder))
 
 
+def csat_heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean CSAT by agent location, one column per member gender."""
+    return reports.csat_heatmap(_facts(spark, folder), values=list(reports.GENDERS))
+
+
 def csat_heatmap_state_age(spark: SparkSession, folder: str) -> DataFrame:
     """CSAT by member state and age band."""
     return reports.csat_heatmap_state_age(_facts(spark, folder))

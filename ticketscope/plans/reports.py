@@ -21,6 +21,10 @@ from ticketscope.operators.measures import (
 )
 
 
+# Gender codes that get a column in the matrix form of the CSAT heatmap.
+GENDERS = ("Female", "Male", "Non-binary")
+
+
 def _week_keys(by_year: bool, week_name: str) -> list[Column]:
     keys = [iso_year("created_at").alias("iso_year")] if by_year else []
     return keys + [iso_week("created_at").alias(week_name)]
