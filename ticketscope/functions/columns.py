@@ -37,9 +37,9 @@ def resolution_seconds(start: str | Column = "created_at", end: str | Column = "
     return epoch_seconds(end) - epoch_seconds(start)
 
 
-def resolution_minutes(start: str | Column = "created_at", end: str | Column = "closed_at") -> Column:
+def resolution_minutes(start: str = "created_at", end: str = "closed_at") -> Column:
     """Resolution time in minutes as a double; negative when closed before created."""
-    return resolution_seconds(start, end) / F.lit(60)
+    return F.expr(f"(unix_timestamp({end}) - unix_timestamp({start})) / 60")
 
 
 def seconds_from_minutes(minutes: str | Column) -> Column:
@@ -52,7 +52,9 @@ def seconds_from_minutes(minutes: str | Column) -> Column:
 
 def sla_flag(minutes: str | Column, threshold_min: int = SLA_MINUTES) -> Column:
     """1 when the time is at or under the threshold (negative passes), else 0; NULL gives 0."""
-    return F.when(_col(minutes) <= F.lit(threshold_min), F.lit(1)).otherwise(F.lit(0)).cast("int")
+    if isinstance(minutes, str):
+        return F.expr(f"CAST(CASE WHEN {minutes} <= {int(threshold_min)} THEN 1 ELSE 0 END AS INT)")
+    return F.when(minutes <= F.lit(threshold_min), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
 def rounded_ratio(num: str | Column, den: str | Column, scale: int = 1, places: int = 2) -> Column:
@@ -69,6 +71,18 @@ def rounded_ratio(num: str | Column, den: str | Column, scale: int = 1, places:
     return F.when(d > 0, signed.cast("double") / F.lit(m))
 
 
+def rounded_ratio_sql(num: str, den: str, scale: int = 1, places: int = 2) -> str:
+    """SQL text of rounded_ratio over SQL expressions `num` and `den`.
+
+    Parsed once in the JVM, so a measure costs one call to build instead of
+    one per operator.
+    """
+    m = 10**places
+    n, d = f"CAST(({num}) AS DECIMAL(38,0))", f"CAST(({den}) AS DECIMAL(38,0))"
+    q = f"(abs({n}) * {2 * scale * m} + {d}) div ({d} * 2)"
+    return (f"CASE WHEN {d} > 0 THEN CAST(CASE WHEN {n} < 0 THEN -({q}) ELSE {q} END AS DOUBLE) / {m} END")
+
+
 def iso_week(ts: str | Column) -> Column:
     """ISO week number 1-53 of a timestamp, without the year."""
     return F.weekofyear(_col(ts)).cast("int")

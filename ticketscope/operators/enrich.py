@@ -33,9 +33,10 @@ def with_resolution(tickets: DataFrame, threshold_min: int = SLA_MINUTES) -> Dat
     a time, a ticket without one gets NULL and counts as a miss.
     """
     minutes = resolution_minutes("created_at", "closed_at")
-    return (tickets
-            .withColumn("resolution_time_min", minutes)
-            .withColumn("sla_met", sla_flag("resolution_time_min", threshold_min)))
+    return tickets.withColumns({
+        "resolution_time_min": minutes,
+        "sla_met": sla_flag(minutes, threshold_min),
+    })
 
 
 def join_agents(tickets: DataFrame, agents: DataFrame) -> DataFrame:

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketscope.functions.columns import rounded_ratio, seconds_from_minutes
+from ticketscope.functions.columns import rounded_ratio, rounded_ratio_sql
+
+# Whole seconds behind a resolution_time_min value (see seconds_from_minutes).
+_SECS = "CAST(round(resolution_time_min * 60) AS BIGINT)"
 
 
 def rows() -> Column:
@@ -21,7 +24,7 @@ def rows() -> Column:
 
 def sla_percent(flag: str = "sla_met") -> Column:
     """100 x sum(flag) / rows, rounded half up to 2 places."""
-    return rounded_ratio(F.sum(flag), F.count(F.lit(1)), scale=100)
+    return F.expr(rounded_ratio_sql(f"sum({flag})", "count(1)", scale=100))
 
 
 def flag_percent(flag: Column, den: Column) -> Column:
@@ -31,17 +34,17 @@ def flag_percent(flag: Column, den: Column) -> Column:
 
 def mean_minutes(minutes: str = "resolution_time_min") -> Column:
     """Mean of non-NULL minutes rounded half up to 2 places; NULL if none."""
-    secs = seconds_from_minutes(minutes)
-    return rounded_ratio(F.sum(secs), F.count(secs) * F.lit(60))
+    secs = _SECS.replace("resolution_time_min", minutes)
+    return F.expr(rounded_ratio_sql(f"sum({secs})", f"count({secs}) * 60"))
 
 
 def mean_minutes_exact(minutes: str = "resolution_time_min") -> Column:
     """Unrounded mean of non-NULL minutes; NULL if none."""
-    secs = seconds_from_minutes(minutes)
-    n = F.count(secs)
-    return F.when(n > 0, F.sum(secs).cast("double") / (n * F.lit(60)).cast("double"))
+    secs = _SECS.replace("resolution_time_min", minutes)
+    return F.expr(f"CASE WHEN count({secs}) > 0 THEN CAST(sum({secs}) AS DOUBLE) / "
+                  f"CAST(count({secs}) * 60 AS DOUBLE) END")
 
 
 def mean_rating(rating: str = "csat_rating") -> Column:
     """Mean of non-NULL ratings as stored, rounded half up to 2 places; NULL if none."""
-    return rounded_ratio(F.sum(rating), F.count(rating))
+    return F.expr(rounded_ratio_sql(f"sum({rating})", f"count({rating})"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.columns import (
-    age_band, calendar_date, iso_week, iso_year, rounded_ratio, seconds_from_minutes,
+    age_band, calendar_date, iso_week, iso_year, rounded_ratio, rounded_ratio_sql, seconds_from_minutes,
 )
 from ticketscope.operators.measures import (
     mean_minutes, mean_minutes_exact, mean_rating, rows, sla_percent,
@@ -42,7 +42,7 @@ def agent_weekly_summary(facts: DataFrame, by_year: bool = False) -> DataFrame:
         F.count("ticket_id").alias("total_tickets"),
         mean_minutes_exact().alias("avg_resolution_time"),
         F.sum("sla_met").cast("long").alias("sla_met_count"),
-        rounded_ratio(F.sum("sla_met"), F.count("ticket_id"), scale=100).alias("sla_compliance_pct"),
+        F.expr(rounded_ratio_sql("sum(sla_met)", "count(ticket_id)", scale=100)).alias("sla_compliance_pct"),
         mean_rating().alias("avg_csat"),
     )
 
