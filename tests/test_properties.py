@@ -160,3 +160,20 @@ def test_reapplying_feed_changes_nothing(spark):
     table.merge(feed)
     assert sorted(map(tuple, table.read().collect()), key=str) == first
 
+
+
+def test_late_changes_small_blocks_agree(spark):
+    from ticketscope.operators.changefeed import arrival_order, late_changes
+    raw = spark.read.parquet(data_dir("sf0.01") + "/ticket_updates.parquet")
+    fine = {tuple(r) for r in late_changes(arrival_order(raw), block_rows=37).collect()}
+    coarse = {tuple(r) for r in late_changes(arrival_order(raw)).collect()}
+    assert fine == coarse and fine
+
+
+def test_history_intervals_chain(spark):
+    from ticketscope.operators.changefeed import state_history
+    feed = read_table(spark, data_dir("odd"), "ticket_updates")
+    h = state_history(feed).toPandas().sort_values(["ticket_id", "valid_from", "change_id"])
+    for _, g in h.groupby("ticket_id"):
+        assert g.is_current.sum() == 1 and bool(g.is_current.iloc[-1])
+        assert list(g.valid_to.iloc[:-1]) == list(g.valid_from.iloc[1:])

@@ -43,35 +43,63 @@ def current_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("l.last_change_id").alias("last_change_id"))
 
 
+def _distinct_changes(updates: DataFrame) -> DataFrame:
+    """One row per change_id (redeliveries are identical), with its change day."""
+    return updates.dropDuplicates(["change_id"]).withColumn("_day", F.to_date("changed_at"))
+
+
 def state_history(updates: DataFrame) -> DataFrame:
-    """Validity intervals of each ticket's states; one row per distinct change."""
-    changes = updates.dropDuplicates(["change_id"])
-    # One partition per ticket: a ticket has a handful of changes.
-    w = Window.partitionBy("ticket_id").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    return changes.select(
-        "ticket_id", "change_id", F.col("changed_at").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"), "status", "agent_id", "priority", "closed_at")
+    """Validity intervals of each ticket's states; one row per distinct change.
+
+    Changes are ordered within (ticket, day); the last change of a day takes
+    its end from the first change of the ticket's next day with changes,
+    found over one summary row per (ticket, day). No task ever holds all
+    changes of one ticket.
+    """
+    ch = _distinct_changes(updates)
+    in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
+    ch = ch.withColumn("_next", F.lead("changed_at").over(in_day))
+    days = ch.groupBy("ticket_id", "_day").agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
+    by_day = Window.partitionBy("ticket_id").orderBy("_day")
+    days = days.select("ticket_id", "_day", F.lead("_first").over(by_day).alias("_next_day"))
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_day.changed_at"))
+    return (ch.join(days, ["ticket_id", "_day"], "left")
+            .select("ticket_id", "change_id", F.col("changed_at").alias("valid_from"),
+                    valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
+                    "status", "agent_id", "priority", "closed_at"))
 
 
 def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """How often each changed ticket passed between agents: snapshot agent, then each change's."""
-    changes = (updates.dropDuplicates(["change_id"])
-               .select("ticket_id", F.lit(1).alias("_ord"), "changed_at", "change_id", "agent_id"))
-    changed_ids = changes.select("ticket_id").distinct()
-    snap = (tickets.join(changed_ids, "ticket_id", "left_semi")
-            .select("ticket_id", F.lit(0).alias("_ord"), F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-                    F.lit(None).cast("long").alias("change_id"), "agent_id"))
-    w = Window.partitionBy("ticket_id").orderBy("_ord", "changed_at", "change_id")
-    seq = (snap.unionByName(changes)
-           .withColumn("_pos", F.row_number().over(w))
-           .withColumn("_prev", F.lag("agent_id").over(w)))
-    moved = (F.col("_pos") > 1) & ~F.col("agent_id").eqNullSafe(F.col("_prev"))
-    return seq.groupBy("ticket_id").agg(
-        F.count("change_id").alias("changes"),
+    """How often each changed ticket passed between agents: snapshot agent, then each change's.
+
+    The previous agent of a change comes from the same (ticket, day) or, for
+    a day's first change, from the last change of the ticket's previous day
+    with changes, or for the ticket's first change from the snapshot row.
+    Counting is an aggregation per ticket.
+    """
+    ch = _distinct_changes(updates)
+    in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
+    ch = ch.withColumn("_prev", F.lag(F.struct("agent_id")).over(in_day))
+    order = F.struct("changed_at", "change_id", "agent_id")
+    days = ch.groupBy("ticket_id", "_day").agg(F.max(order).alias("_last"))
+    by_day = Window.partitionBy("ticket_id").orderBy("_day")
+    days = days.select("ticket_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    snap = (tickets.select("ticket_id", F.struct("agent_id").alias("_snap"))
+            .join(ch.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+    steps = (ch.join(days, ["ticket_id", "_day"], "left").join(snap, "ticket_id", "left")
+             .withColumn("_before", F.coalesce(
+                 F.col("_prev"),
+                 F.when(F.col("_prev_day").isNotNull(), F.struct(F.col("_prev_day.agent_id").alias("agent_id"))),
+                 F.col("_snap"))))
+    has_before = (F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull() | F.col("_snap").isNotNull())
+    moved = has_before & ~F.col("agent_id").eqNullSafe(F.col("_before.agent_id"))
+    first_change = F.min(order)
+    return steps.groupBy("ticket_id").agg(
+        F.count(F.lit(1)).alias("changes"),
         F.count_if(moved).alias("reassignments"),
-        F.min_by("agent_id", "_pos").alias("first_agent"),
-        F.max_by("agent_id", "_pos").alias("last_agent"))
+        F.when(F.max(F.col("_snap").isNotNull().cast("int")) == 1, F.first(F.col("_snap.agent_id"), True))
+        .otherwise(first_change.agent_id).alias("first_agent"),
+        F.max(order).agent_id.alias("last_agent"))
 
 
 def arrival_order(updates: DataFrame) -> DataFrame:
@@ -81,34 +109,40 @@ def arrival_order(updates: DataFrame) -> DataFrame:
                                                   md.file_path.alias("file"), md.row_index.alias("row")))
 
 
-def late_changes(updates_with_arrival: DataFrame) -> DataFrame:
+def late_changes(updates_with_arrival: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
     """Feed rows delivered after a newer change of the same ticket had already arrived.
 
     `newest_change_id` and `newest_changed_at` name the newest change of the
     ticket delivered before the row; `delay_minutes` is how far the row's
     change lies behind it; `redelivery` tells a repeat of an already
-    delivered change from a first delivery.
+    delivered change from a first delivery. Arrival is cut into blocks of
+    `block_rows` rows: the newest change delivered in earlier blocks comes
+    from one summary row per (ticket, block), the rest from a window inside
+    the block, so no task holds all rows of one ticket.
     """
-    u = updates_with_arrival
-    w = Window.partitionBy("ticket_id").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max(F.struct("changed_at", "change_id")).over(w)
-    flagged = u.select("ticket_id", "change_id", "changed_at", "status", "arrival",
-                       before.alias("_newest"))
-    late = flagged.where(F.col("_newest") > F.struct("changed_at", "change_id"))
-    redelivered = (late.alias("l").join(
-        u.select("change_id", F.col("arrival").alias("_a")).alias("e"),
-        (F.col("l.change_id") == F.col("e.change_id")) & (F.col("e._a") < F.col("l.arrival")), "left_semi"))
-    first_time = late.join(redelivered.select("change_id", "arrival"), ["change_id", "arrival"], "left_anti")
-    out = (first_time.withColumn("redelivery", F.lit(False))
-           .unionByName(redelivered.withColumn("redelivery", F.lit(True))))
-    return out.select(
+    key = F.struct("changed_at", "change_id")
+    u = (updates_with_arrival
+         .withColumn("_block", F.struct(F.col("arrival.file_time"), F.col("arrival.file"),
+                                        F.floor(F.col("arrival.row") / block_rows).alias("b")))
+         .withColumn("_key", key))
+    in_block = Window.partitionBy("ticket_id", "_block").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    u = u.withColumn("_within", F.max("_key").over(in_block))
+    blocks = u.groupBy("ticket_id", "_block").agg(F.max("_key").alias("_bmax"))
+    earlier = Window.partitionBy("ticket_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("ticket_id", "_block", F.max("_bmax").over(earlier).alias("_carried"))
+    first_seen = u.groupBy("change_id").agg(F.min("arrival").alias("_first_arrival"))
+    flagged = (u.join(blocks, ["ticket_id", "_block"], "left")
+               .withColumn("_newest", F.greatest("_within", "_carried"))
+               .where(F.col("_newest") > F.col("_key"))
+               .join(first_seen, "change_id", "left"))
+    return flagged.select(
         "ticket_id", "change_id", "changed_at", "status",
         F.col("arrival.row").alias("arrival_row"),
         F.col("_newest.change_id").alias("newest_change_id"),
         F.col("_newest.changed_at").alias("newest_changed_at"),
         ((F.unix_timestamp(F.col("_newest.changed_at")) - F.unix_timestamp("changed_at")) / F.lit(60))
         .alias("delay_minutes"),
-        "redelivery")
+        (F.col("arrival") > F.col("_first_arrival")).alias("redelivery"))
 
 
 def _order_key(changed_at: Column, change_id: Column) -> Column:

@@ -26,11 +26,17 @@ def _keys_match(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, st
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], bin_width: int = 3600) -> DataFrame:
+                    names: Sequence[str], bin_width: int = 3600,
+                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Nearest-rank quantiles of integer column `value` per group.
 
     Returns the group columns, `n` (values counted) and one column per name
     holding that quantile's value. Rows with a NULL value are ignored.
+
+    The second pass matches rows to the bins chosen in the first. That table
+    has one row per group and quantile; it is counted, and broadcast when it
+    holds at most `max_broadcast_rows` rows, so the rows are only filtered
+    where they are read. Beyond that bound it is joined by shuffle.
     """
     qs = [Fraction(str(p)) for p in probs]
     data = df.where(F.col(value).isNotNull()).select(
@@ -53,8 +59,11 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
 
     # Pass 2: count the distinct values of the chosen bins only. `chosen` holds
     # at most one row per group and quantile.
+    chosen = chosen.cache()
+    small = chosen.count() <= max_broadcast_rows
     pairs = [(g, f"_k{i}") for i, g in enumerate(groups)] + [("_bin", "_kbin")]
-    picked = data.join(chosen, _keys_match(data, chosen, pairs), "inner").select(
+    right = F.broadcast(chosen) if small else chosen
+    picked = data.join(right, _keys_match(data, right, pairs), "inner").select(
         *groups, "_qi", "_n", "_target", "_before", "_v")
     keys = [*groups, "_qi", "_n", "_target", "_before"]
     vals = picked.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
