@@ -19,27 +19,31 @@ STATE_FIELDS = ["created_at", "closed_at", "channel", "agent_id", "member_id", "
 CURRENT_COLUMNS = [*TICKET_COLUMNS, "last_change_id"]
 
 
-def latest_changes(updates: DataFrame) -> DataFrame:
-    """One row per ticket: its latest change's after-image, change id and time."""
-    newest = F.max(F.struct("changed_at", "change_id", *STATE_FIELDS)).alias("c")
+def latest_changes(updates: DataFrame, fields: list[str] = STATE_FIELDS) -> DataFrame:
+    """One row per ticket: its latest change's `fields`, change id and time.
+
+    Naming only the fields a caller needs keeps the others out of the scan.
+    """
+    newest = F.max(F.struct("changed_at", "change_id", *fields)).alias("c")
     return (updates.groupBy("ticket_id").agg(newest)
-            .select("ticket_id", *[F.col(f"c.{f}").alias(f) for f in STATE_FIELDS],
+            .select("ticket_id", *[F.col(f"c.{f}").alias(f) for f in fields],
                     F.col("c.change_id").alias("last_change_id"),
                     F.col("c.changed_at").alias("last_changed_at")))
 
 
-def current_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+def current_tickets(tickets: DataFrame, updates: DataFrame, fields: list[str] = STATE_FIELDS) -> DataFrame:
     """Each ticket's current state: latest change if any, else its snapshot row.
 
-    Tickets only in the feed are inserted. Re-applying the same feed changes nothing.
+    Tickets only in the feed are inserted. Re-applying the same feed changes
+    nothing. Only `fields` (and ticket_id, last_change_id) are returned.
     """
-    latest = latest_changes(updates)
-    snap = tickets.select(*TICKET_COLUMNS)
+    latest = latest_changes(updates, fields)
+    snap = tickets.select("ticket_id", *fields)
     joined = snap.alias("s").join(latest.alias("l"), "ticket_id", "full_outer")
     changed = F.col("l.last_change_id").isNotNull()
     return joined.select(
         "ticket_id",
-        *[F.when(changed, F.col(f"l.{f}")).otherwise(F.col(f"s.{f}")).alias(f) for f in STATE_FIELDS],
+        *[F.when(changed, F.col(f"l.{f}")).otherwise(F.col(f"s.{f}")).alias(f) for f in fields],
         F.col("l.last_change_id").alias("last_change_id"))
 
 

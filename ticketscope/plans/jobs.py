@@ -9,6 +9,7 @@ purpose is to write (saving, exporting, merging, streaming).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketscope.operators import changefeed, effects, enrich, models, quality
 from ticketscope.plans import refresh, reports, ticket_reports
@@ -328,8 +329,11 @@ def agent_reassignments(spark: SparkSession, folder: str) -> DataFrame:
 def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Team SLA share over current ticket states after the feed is applied."""
     d = read_desk(spark, folder)
-    current = changefeed.current_tickets(d.tickets, read_table(spark, folder, "ticket_updates"))
-    facts = enrich.build_facts(current.select(*TICKET_COLUMNS), d.agents, d.members, d.surveys)
+    needed = ["created_at", "closed_at", "agent_id", "member_id"]
+    current = changefeed.current_tickets(d.tickets, read_table(spark, folder, "ticket_updates"), needed)
+    tickets = current.select("ticket_id", *needed, *[F.lit(None).cast("string").alias(c)
+                                                     for c in ("channel", "priority", "status")])
+    facts = enrich.build_facts(tickets.select(*TICKET_COLUMNS), d.agents, d.members, d.surveys)
     return reports.team_sla_with_volume(facts)
 
 

@@ -104,24 +104,24 @@ def repeat_contacts(tickets: DataFrame, window_days: int = 7) -> DataFrame:
     evaluated per (member, day) so a very active member never lands in one
     task; the first ticket of a day takes its predecessor from the member's
     last ticket of the previous `window_days` days, found by aggregation.
+    The day summaries come from the window's output, which is already
+    partitioned by (member, day), so they need no further shuffle of tickets.
     """
     t = (tickets.where(F.col("member_id").isNotNull())
          .select("ticket_id", "member_id", "created_at",
                  epoch_seconds("created_at").alias("secs"), calendar_date("created_at").alias("day")))
+    me = F.struct("created_at", "ticket_id", "secs")
     w = Window.partitionBy("member_id", "day").orderBy("created_at", "ticket_id")
-    within = (t.withColumn("_prev", F.lag(F.struct("created_at", "ticket_id", "secs")).over(w)))
+    within = t.withColumn("_me", me).withColumn("_prev", F.lag("_me").over(w))
 
-    last_of_day = t.groupBy("member_id", "day").agg(
-        F.max(F.struct("created_at", "ticket_id", "secs")).alias("_last"))
-    carried = (last_of_day
+    carried = (within.groupBy("member_id", "day").agg(F.max("_me").alias("_last"))
                .select("member_id", F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("_k"), "_last", "day")
                .select("member_id", F.date_add("day", F.col("_k")).alias("day"), "_last")
                .groupBy("member_id", "day").agg(F.max("_last").alias("_carry")))
 
-    firsts = within.where(F.col("_prev").isNull()).drop("_prev").join(carried, ["member_id", "day"], "inner")
-    pairs = (within.where(F.col("_prev").isNotNull())
-             .select("ticket_id", "member_id", "secs", F.col("_prev").alias("p"))
-             .unionByName(firsts.select("ticket_id", "member_id", "secs", F.col("_carry").alias("p"))))
+    pairs = (within.join(carried, ["member_id", "day"], "left")
+             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_carry").alias("p"))
+             .where(F.col("p").isNotNull()))
     gap = F.col("secs") - F.col("p.secs")
     return (pairs.where(gap <= F.lit(window_days * 24 * 3600))
             .select("ticket_id", "member_id", F.col("p.ticket_id").alias("prior_ticket_id"),
