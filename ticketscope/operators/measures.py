@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketscope.functions.columns import rounded_ratio, rounded_ratio_sql
+from ticketscope.functions.columns import rounded_ratio_sql
 
 # Whole seconds behind a resolution_time_min value (see seconds_from_minutes).
 _SECS = "CAST(round(resolution_time_min * 60) AS BIGINT)"
@@ -27,11 +27,6 @@ def sla_percent(flag: str = "sla_met") -> Column:
     return F.expr(rounded_ratio_sql(f"sum({flag})", "count(1)", scale=100))
 
 
-def flag_percent(flag: Column, den: Column) -> Column:
-    """100 x sum(flag) / den, rounded half up to 2 places."""
-    return rounded_ratio(F.sum(flag), den, scale=100)
-
-
 def mean_minutes(minutes: str = "resolution_time_min") -> Column:
     """Mean of non-NULL minutes rounded half up to 2 places; NULL if none."""
     secs = _SECS.replace("resolution_time_min", minutes)

@@ -364,7 +364,7 @@ def report_views(spark: SparkSession, folder: str) -> DataFrame:
     refresh.publish_reports(facts, {"agent_weekly_summary": reports.agent_weekly_summary,
                                     "daily_metrics": reports.daily_metrics,
                                     "team_csat_trends": reports.team_csat_trends})
-    return spark.table("agent_weekly_summary")
+    return catalog.query_views(spark, "SELECT * FROM agent_weekly_summary")
 
 
 # Streaming. Each job streams the folder's Parquet files (and any later files

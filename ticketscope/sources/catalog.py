@@ -20,6 +20,18 @@ def register_views(views: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def query_views(spark: SparkSession, sql: str) -> DataFrame:
+    """Run one SQL statement over the registered views and tables."""
+    return spark.sql(sql)
+
+
+def use_database(spark: SparkSession, database: str) -> str:
+    """Make `database` current and return the previous one, so callers can restore it."""
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    return previous
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create the database unless it exists."""
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
