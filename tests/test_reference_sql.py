@@ -10,7 +10,7 @@ from ticketscope.plans.reference import available, reference_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
-ORDERED = {"daily_metrics", "daily_volume", "team_csat_trends", "team_csat_trends_by_year",
+ORDERED = {"daily_backlog", "daily_metrics", "daily_volume", "team_csat_trends", "team_csat_trends_by_year",
            "agent_leaderboard", "hourly_load_profile", "csat_distribution", "monthly_team_scorecard",
            "daily_metrics_rolling_7d", "top_members_by_tickets", "agent_weekly_head"}
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ticketscope.functions.columns import folded
 from ticketscope.sources.schemas import TICKET_COLUMNS
 
 STATE_FIELDS = ["created_at", "closed_at", "channel", "agent_id", "member_id", "priority", "status"]
@@ -73,39 +74,64 @@ def state_history(updates: DataFrame) -> DataFrame:
                     "status", "agent_id", "priority", "closed_at"))
 
 
-def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """How often each changed ticket passed between agents: snapshot agent, then each change's.
+def _with_previous(tickets: DataFrame, updates: DataFrame, column: str) -> DataFrame:
+    """Each distinct change with `_before`, the ticket's previous value of `column`.
 
-    The previous agent of a change comes from the same (ticket, day) or, for
-    a day's first change, from the last change of the ticket's previous day
-    with changes, or for the ticket's first change from the snapshot row.
-    Counting is an aggregation per ticket.
+    The previous value comes from the same (ticket, day) or, for a day's first
+    change, from the last change of the ticket's previous day with changes,
+    or for the ticket's first change from its snapshot row (if any).
+    `_has_before` tells whether there was a previous value at all. Windows
+    never span more than one ticket-day, or one row per ticket-day.
     """
     ch = _distinct_changes(updates)
     in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
-    ch = ch.withColumn("_prev", F.lag(F.struct("agent_id")).over(in_day))
-    order = F.struct("changed_at", "change_id", "agent_id")
+    ch = ch.withColumn("_prev", F.lag(F.struct(F.col(column).alias("v"))).over(in_day))
+    order = F.struct("changed_at", "change_id", F.col(column).alias("v"))
     days = ch.groupBy("ticket_id", "_day").agg(F.max(order).alias("_last"))
     by_day = Window.partitionBy("ticket_id").orderBy("_day")
     days = days.select("ticket_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    snap = (tickets.select("ticket_id", F.struct("agent_id").alias("_snap"))
+    snap = (tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
             .join(ch.select("ticket_id").distinct(), "ticket_id", "left_semi"))
-    steps = (ch.join(days, ["ticket_id", "_day"], "left").join(snap, "ticket_id", "left")
-             .withColumn("_before", F.coalesce(
-                 F.col("_prev"),
-                 F.when(F.col("_prev_day").isNotNull(), F.struct(F.col("_prev_day.agent_id").alias("agent_id"))),
-                 F.col("_snap"))))
-    has_before = (F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull() | F.col("_snap").isNotNull())
-    moved = has_before & ~F.col("agent_id").eqNullSafe(F.col("_before.agent_id"))
-    first_change = F.min(order)
+    before = F.coalesce(F.col("_prev"),
+                        F.when(F.col("_prev_day").isNotNull(), F.struct(F.col("_prev_day.v").alias("v"))),
+                        F.col("_snap"))
+    return (ch.join(days, ["ticket_id", "_day"], "left").join(snap, "ticket_id", "left")
+            .withColumn("_has_before", F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull()
+                        | F.col("_snap").isNotNull())
+            .withColumn("_before", before.getField("v")))
+
+
+def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+    """How often each changed ticket passed between agents: snapshot agent, then each change's.
+
+    Counting is an aggregation per ticket over the changes and their previous agent.
+    """
+    steps = _with_previous(tickets, updates, "agent_id")
+    moved = F.col("_has_before") & ~F.col("agent_id").eqNullSafe(F.col("_before"))
+    order = F.struct("changed_at", "change_id", "agent_id")
     return steps.groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(moved).alias("reassignments"),
-        F.when(F.max(F.col("_snap").isNotNull().cast("int")) == 1, F.first(F.col("_snap.agent_id"), True))
-        .otherwise(first_change.agent_id).alias("first_agent"),
+        F.when(F.max(F.col("_snap").isNotNull().cast("int")) == 1, F.first(F.col("_snap.v"), True))
+        .otherwise(F.min(order).agent_id).alias("first_agent"),
         F.max(order).agent_id.alias("last_agent"))
 
 
+def reopened_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per changed ticket: its latest agent and how often it went from closed back to open.
+
+    A reopening is a change to Open or Pending whose previous status (the
+    snapshot's for the first change) was Closed or Resolved, labels compared
+    without case or padding.
+    """
+    steps = _with_previous(tickets, updates, "status")
+    reopen = (F.col("_has_before") & folded("_before").isin("closed", "resolved")
+              & folded("status").isin("open", "pending"))
+    order = F.struct("changed_at", "change_id", "agent_id")
+    return steps.groupBy("ticket_id").agg(F.count_if(reopen).alias("reopenings"),
+                                          F.max(order).agent_id.alias("agent_id"))
+
+
 def arrival_order(updates: DataFrame) -> DataFrame:
     """Add `arrival`, the order rows were delivered: file time, file path, row in file."""
     md = F.col("_metadata")

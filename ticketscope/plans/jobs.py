@@ -192,6 +192,12 @@ def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_reports.open_backlog(read_table(spark, folder, "support_tickets"))
 
 
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and day: created, closed and open at day end."""
+    d = read_desk(spark, folder)
+    return ticket_reports.daily_backlog(d.tickets, d.agents)
+
+
 def survey_response_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each team's tickets with a survey response."""
     d = read_desk(spark, folder)
@@ -326,6 +332,13 @@ def agent_reassignments(spark: SparkSession, folder: str) -> DataFrame:
                                           read_table(spark, folder, "ticket_updates"))
 
 
+def reopen_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each team's changed tickets that were reopened after closing."""
+    d = read_desk(spark, folder)
+    reopened = changefeed.reopened_tickets(d.tickets, read_table(spark, folder, "ticket_updates"))
+    return ticket_reports.reopen_rate(reopened, d.agents)
+
+
 def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Team SLA share over current ticket states after the feed is applied."""
     d = read_desk(spark, folder)

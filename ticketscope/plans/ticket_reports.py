@@ -167,3 +167,46 @@ def approx_distinct_members_per_agent(tickets: DataFrame, rsd: float = 0.01) ->
         rows().alias("tickets"),
         F.approx_count_distinct("member_id", rsd).cast("long").alias("members_est"))
 
+
+
+def daily_backlog(tickets: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per team and creation day: tickets created, tickets closed, and tickets open at day end.
+
+    A ticket is open at the end of day D when it was created on or before D
+    and closed after D (or not at all). Each ticket becomes two events, +1 on
+    its creation day and -1 on its closing day (on its creation day when it
+    closed that day or earlier), and the open count is a running sum of the
+    events over one summary row per (team, day). No join of days with tickets
+    is needed. Days on which the team created no ticket give no row.
+    """
+    t = join_agents(tickets.select("agent_id", "created_at", "closed_at"), agents).select(
+        "team", calendar_date("created_at").alias("cd"), calendar_date("closed_at").alias("xd"))
+    created = t.select("team", F.col("cd").alias("day"), F.lit(1).alias("created"),
+                       F.lit(0).alias("closed"), F.lit(1).alias("delta"))
+    closed = t.where(F.col("xd").isNotNull()).select(
+        "team", F.col("xd").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("closed"),
+        F.lit(0).alias("delta"))
+    leave = t.where(F.col("xd").isNotNull()).select(
+        "team", F.greatest("xd", "cd").alias("day"), F.lit(0).alias("created"), F.lit(0).alias("closed"),
+        F.lit(-1).alias("delta"))
+    per_day = (created.unionByName(closed).unionByName(leave).groupBy("team", "day")
+               .agg(F.sum("created").alias("created"), F.sum("closed").alias("closed"),
+                    F.sum("delta").alias("delta")))
+    # One row per (team, day with events): bounded by the calendar, not by tickets.
+    running = Window.partitionBy("team").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_day.withColumn("open_at_end", F.sum("delta").over(running))
+            .where(F.col("created") > 0)
+            .select("team", "day", F.col("created").cast("long").alias("created"),
+                    F.col("closed").cast("long").alias("closed"),
+                    F.col("open_at_end").cast("long").alias("open_at_end"))
+            .orderBy(F.asc_nulls_first("team"), "day"))
+
+
+def reopen_rate(reopened: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per team of the ticket's latest agent: changed tickets, reopened ones and their share."""
+    t = join_agents(reopened, agents)
+    return (t.groupBy("team")
+            .agg(rows().alias("changed_tickets"),
+                 F.count_if(F.col("reopenings") > 0).alias("reopened_tickets"),
+                 F.sum("reopenings").cast("long").alias("reopenings"))
+            .withColumn("reopen_pct", rounded_ratio(F.col("reopened_tickets"), F.col("changed_tickets"), scale=100)))
