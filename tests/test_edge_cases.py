@@ -139,3 +139,31 @@ def test_repeat_contacts_across_days(spark):
     got = rows(ticket_reports.repeat_contacts(fixtures.tickets_df(spark, rows_)),
                "ticket_id", "prior_ticket_id", "gap_minutes")
     assert got == [("T2", "T1", (6 * 24 - 1) * 60.0), ("T3", "T2", 0.0), ("T5", "T4", 7 * 24 * 60.0)]
+
+
+def _feed(spark, rows):
+    from ticketscope.sources.schemas import UPDATES
+    data = [(cid, t, fixtures.ts(at), st, fixtures.ts("2024-01-01 09:00:00"), None, "Phone", ag, "M1", "Low")
+            for cid, t, at, st, ag in rows]
+    return spark.createDataFrame(data, UPDATES)
+
+
+def test_reopenings_and_handovers_across_days(spark):
+    from ticketscope.operators.changefeed import agent_reassignments, reopened_tickets
+    snapshot = fixtures.tickets_df(spark, [
+        ("T1", "2024-01-01 09:00:00", "2024-01-01 10:00:00", "A1", "M1"),   # closed, then reopened later
+        ("T2", "2024-01-01 09:00:00", "2024-01-03 10:00:00", "A2", "M1"),   # feed holds its history
+        ("T3", "2024-01-01 09:00:00", None, "A1", "M1")])
+    feed = _feed(spark, [
+        (1, "T1", "2024-01-02 08:00:00", "Open", "A1"),
+        (2, "T1", "2024-01-02 09:00:00", "Closed", None),
+        (3, "T1", "2024-01-05 09:00:00", "Pending", None),
+        (4, "T2", "2024-01-01 09:00:00", "Open", "A2"),
+        (5, "T2", "2024-01-03 10:00:00", "Closed", "A3"),
+        (6, "T3", "2024-01-01 12:00:00", "Open", None),
+        (7, "T3", "2024-01-04 12:00:00", "Open", "A1"),
+        (7, "T3", "2024-01-04 12:00:00", "Open", "A1")])
+    reopen = {r.ticket_id: r.reopenings for r in reopened_tickets(snapshot, feed).collect()}
+    assert reopen == {"T1": 2, "T2": 0, "T3": 0}
+    hand = {r.ticket_id: tuple(r)[1:] for r in agent_reassignments(snapshot, feed).collect()}
+    assert hand == {"T1": (3, 1, "A1", None), "T2": (2, 1, "A2", "A3"), "T3": (2, 2, "A1", "A1")}

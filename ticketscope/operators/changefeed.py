@@ -74,31 +74,43 @@ def state_history(updates: DataFrame) -> DataFrame:
                     "status", "agent_id", "priority", "closed_at"))
 
 
-def _with_previous(tickets: DataFrame, updates: DataFrame, column: str) -> DataFrame:
+def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -> DataFrame:
     """Each distinct change with `_before`, the ticket's previous value of `column`.
 
     The previous value comes from the same (ticket, day) or, for a day's first
     change, from the last change of the ticket's previous day with changes,
-    or for the ticket's first change from its snapshot row (if any).
-    `_has_before` tells whether there was a previous value at all. Windows
+    or for the ticket's first change from its snapshot row (if `tickets` is
+    given and holds the ticket).
+    `_has_before` tells whether there was a previous value at all, and
+    `_feed_before_at` when the previous change in the feed was made. Windows
     never span more than one ticket-day, or one row per ticket-day.
     """
     ch = _distinct_changes(updates)
     in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
-    ch = ch.withColumn("_prev", F.lag(F.struct(F.col(column).alias("v"))).over(in_day))
+    ch = ch.withColumn("_prev", F.lag(F.struct(F.col(column).alias("v"), F.col("changed_at").alias("at")))
+                       .over(in_day))
     order = F.struct("changed_at", "change_id", F.col(column).alias("v"))
     days = ch.groupBy("ticket_id", "_day").agg(F.max(order).alias("_last"))
     by_day = Window.partitionBy("ticket_id").orderBy("_day")
     days = days.select("ticket_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    snap = (tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
-            .join(ch.select("ticket_id").distinct(), "ticket_id", "left_semi"))
-    before = F.coalesce(F.col("_prev"),
-                        F.when(F.col("_prev_day").isNotNull(), F.struct(F.col("_prev_day.v").alias("v"))),
-                        F.col("_snap"))
-    return (ch.join(days, ["ticket_id", "_day"], "left").join(snap, "ticket_id", "left")
+    steps = ch.join(days, ["ticket_id", "_day"], "left")
+    if tickets is not None:
+        snap = (tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
+                .join(ch.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+        steps = steps.join(snap, "ticket_id", "left")
+    else:
+        steps = steps.withColumn("_snap", F.lit(None).cast(f"struct<v:{ch.schema[column].dataType.simpleString()}>"))
+    # Chosen by which earlier row exists, not by value: a previous value may itself be NULL.
+    before = (F.when(F.col("_prev").isNotNull(), F.col("_prev").getField("v"))
+              .when(F.col("_prev_day").isNotNull(), F.col("_prev_day.v"))
+              .otherwise(F.col("_snap").getField("v")))
+    feed_before_at = F.coalesce(F.col("_prev").getField("at"), F.col("_prev_day.changed_at"))
+    return (steps
+            .withColumn("_has_feed_before", F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull())
+            .withColumn("_feed_before_at", feed_before_at)
             .withColumn("_has_before", F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull()
                         | F.col("_snap").isNotNull())
-            .withColumn("_before", before.getField("v")))
+            .withColumn("_before", before))
 
 
 def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
@@ -120,13 +132,19 @@ def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
 def reopened_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
     """Per changed ticket: its latest agent and how often it went from closed back to open.
 
-    A reopening is a change to Open or Pending whose previous status (the
-    snapshot's for the first change) was Closed or Resolved, labels compared
-    without case or padding.
+    A reopening is a change to Open or Pending made after the ticket was
+    closed: its previous change in the feed set it Closed or Resolved, or
+    the snapshot's close time falls after the previous change (or the ticket
+    has no earlier change) and before this one. Labels are compared without
+    case or padding. The snapshot's status is not used as the state before
+    the first change, since a snapshot often holds the ticket's final state.
     """
-    steps = _with_previous(tickets, updates, "status")
-    reopen = (F.col("_has_before") & folded("_before").isin("closed", "resolved")
-              & folded("status").isin("open", "pending"))
+    steps = _with_previous(None, updates, "status").join(
+        tickets.select("ticket_id", F.col("closed_at").alias("_snap_closed")), "ticket_id", "left")
+    closed_by_feed = F.col("_has_feed_before") & folded("_before").isin("closed", "resolved")
+    closed_in_snapshot = (F.col("_snap_closed").isNotNull() & (F.col("_snap_closed") < F.col("changed_at"))
+                          & (F.col("_feed_before_at").isNull() | (F.col("_feed_before_at") < F.col("_snap_closed"))))
+    reopen = folded("status").isin("open", "pending") & (closed_by_feed | closed_in_snapshot)
     order = F.struct("changed_at", "change_id", "agent_id")
     return steps.groupBy("ticket_id").agg(F.count_if(reopen).alias("reopenings"),
                                           F.max(order).agent_id.alias("agent_id"))

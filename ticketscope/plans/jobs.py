@@ -334,9 +334,9 @@ def agent_reassignments(spark: SparkSession, folder: str) -> DataFrame:
 
 def reopen_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each team's changed tickets that were reopened after closing."""
-    d = read_desk(spark, folder)
-    reopened = changefeed.reopened_tickets(d.tickets, read_table(spark, folder, "ticket_updates"))
-    return ticket_reports.reopen_rate(reopened, d.agents)
+    reopened = changefeed.reopened_tickets(read_table(spark, folder, "support_tickets"),
+                                           read_table(spark, folder, "ticket_updates"))
+    return ticket_reports.reopen_rate(reopened, read_table(spark, folder, "agents"))
 
 
 def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:

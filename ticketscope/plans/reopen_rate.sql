@@ -1,19 +1,15 @@
 WITH ch AS (SELECT DISTINCT ticket_id, changed_at, change_id, agent_id, status FROM ticket_updates),
-seq AS (
-  SELECT ticket_id, 0 AS ord, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id, agent_id, status
-  FROM support_tickets WHERE ticket_id IN (SELECT ticket_id FROM ch)
-  UNION ALL
-  SELECT ticket_id, 1, changed_at, change_id, agent_id, status FROM ch
-),
 pos AS (
-  SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS p
-  FROM seq WINDOW w AS (PARTITION BY ticket_id ORDER BY ord, changed_at, change_id)
+  SELECT ch.*, lag(ch.status) OVER w AS prev, lag(ch.changed_at) OVER w AS prev_at, row_number() OVER w AS p,
+         t.closed_at AS snap_closed
+  FROM ch LEFT JOIN (SELECT ticket_id, closed_at FROM support_tickets) t ON ch.ticket_id = t.ticket_id
+  WINDOW w AS (PARTITION BY ch.ticket_id ORDER BY ch.changed_at, ch.change_id)
 ),
 per_ticket AS (
   SELECT ticket_id,
-         count(*) FILTER (WHERE p > 1
-           AND lower(regexp_replace(prev, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) IN ('closed', 'resolved')
-           AND lower(regexp_replace(status, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) IN ('open', 'pending')) AS reopenings,
+         count(*) FILTER (WHERE lower(regexp_replace(status, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) IN ('open', 'pending')
+           AND ((p > 1 AND lower(regexp_replace(prev, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) IN ('closed', 'resolved'))
+                OR (snap_closed < changed_at AND (prev_at IS NULL OR prev_at < snap_closed)))) AS reopenings,
          arg_max_null(agent_id, p) AS agent_id
   FROM pos GROUP BY ticket_id
 )
