@@ -101,26 +101,22 @@ def repeat_contacts(tickets: DataFrame, window_days: int = 7) -> DataFrame:
     """Tickets whose member's preceding ticket was created at most `window_days` days before.
 
     A member's tickets are ordered by created_at, then ticket_id. The order is
-    evaluated per (member, day) so a very active member never lands in one
-    task; the first ticket of a day takes its predecessor from the member's
-    last ticket of the previous `window_days` days, found by aggregation.
-    The day summaries come from the window's output, which is already
-    partitioned by (member, day), so they need no further shuffle of tickets.
+    evaluated per (member, day), so a very active member is spread over many
+    tasks; the first ticket of a day takes as predecessor the last ticket of
+    the member's previous day with tickets, found by a window over one
+    summary row per (member, day), which the calendar bounds.
     """
     t = (tickets.where(F.col("member_id").isNotNull())
          .select("ticket_id", "member_id", "created_at",
                  epoch_seconds("created_at").alias("secs"), calendar_date("created_at").alias("day")))
     me = F.struct("created_at", "ticket_id", "secs")
-    w = Window.partitionBy("member_id", "day").orderBy("created_at", "ticket_id")
-    within = t.withColumn("_me", me).withColumn("_prev", F.lag("_me").over(w))
-
-    carried = (within.groupBy("member_id", "day").agg(F.max("_me").alias("_last"))
-               .select("member_id", F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("_k"), "_last", "day")
-               .select("member_id", F.date_add("day", F.col("_k")).alias("day"), "_last")
-               .groupBy("member_id", "day").agg(F.max("_last").alias("_carry")))
-
-    pairs = (within.join(carried, ["member_id", "day"], "left")
-             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_carry").alias("p"))
+    in_day = Window.partitionBy("member_id", "day").orderBy("created_at", "ticket_id")
+    within = t.withColumn("_me", me).withColumn("_prev", F.lag("_me").over(in_day))
+    days = within.groupBy("member_id", "day").agg(F.max("_me").alias("_last"))
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    days = days.select("member_id", "day", F.lag("_last").over(by_day).alias("_prev_day"))
+    pairs = (within.join(days, ["member_id", "day"], "left")
+             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_prev_day").alias("p"))
              .where(F.col("p").isNotNull()))
     gap = F.col("secs") - F.col("p.secs")
     return (pairs.where(gap <= F.lit(window_days * 24 * 3600))
