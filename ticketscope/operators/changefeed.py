@@ -95,8 +95,8 @@ def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -
     days = days.select("ticket_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
     steps = ch.join(days, ["ticket_id", "_day"], "left")
     if tickets is not None:
-        snap = (tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
-                .join(ch.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+        # ticket_id is unique in the snapshot, so this join adds no rows.
+        snap = tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
         steps = steps.join(snap, "ticket_id", "left")
     else:
         steps = steps.withColumn("_snap", F.lit(None).cast(f"struct<v:{ch.schema[column].dataType.simpleString()}>"))
