@@ -142,6 +142,7 @@ def test_repeat_contacts_across_days(spark):
 
 
 def _feed(spark, rows):
+    """A change feed made up for the tests from (change_id, ticket, time, status, agent)."""
     from ticketscope.sources.schemas import UPDATES
     data = [(cid, t, fixtures.ts(at), st, fixtures.ts("2024-01-01 09:00:00"), None, "Phone", ag, "M1", "Low")
             for cid, t, at, st, ag in rows]

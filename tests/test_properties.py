@@ -85,6 +85,7 @@ def test_ingest_tickets_law(spark):
 
 
 def test_member_codes_ignore_case_and_padding(spark):
+    # Made-up member rows with padded, mixed-case and unreadable values.
     raw = spark.createDataFrame([("M1", 30, " female ", " ny ", "01/02/2020"), ("M2", 0, "F", "NY", "2020-01-02"),
                                  ("M3", 121, "NON-BINARY", None, "bad"), ("M3", 121, "NON-BINARY", None, "bad")],
                                 "member_id string, age long, gender string, state string, join_date string")
@@ -96,6 +97,7 @@ def test_member_codes_ignore_case_and_padding(spark):
 
 
 def test_missing_column_fails(spark):
+    # A ticket export with one column deliberately removed for the test.
     folder = tempfile.mkdtemp(prefix="missing-")
     t = pq.read_table(os.path.join(data_dir("sf0.001"), "support_tickets.parquet")).drop(["priority"])
     pq.write_table(t, os.path.join(folder, "support_tickets.parquet"))
