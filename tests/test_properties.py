@@ -179,3 +179,26 @@ def test_history_intervals_chain(spark):
     for _, g in h.groupby("ticket_id"):
         assert g.is_current.sum() == 1 and bool(g.is_current.iloc[-1])
         assert list(g.valid_to.iloc[:-1]) == list(g.valid_from.iloc[1:])
+
+
+def test_conform_casts_and_fills(spark):
+    from ticketscope.sources.desk import conform
+    # A made-up agent export with an integer hire year and no location column.
+    raw = spark.createDataFrame([("A1", "Ann", "East", 2020)], "agent_id string, name string, team string, hire_date int")
+    with pytest.raises(MissingColumnError):
+        conform(raw, "agents")
+    raw = raw.withColumn("location", F.lit(None).cast("string"))
+    out = conform(raw, "agents")
+    assert out.columns == ["agent_id", "name", "team", "location", "hire_date"]
+    assert out.schema["hire_date"].dataType.simpleString() == "string"
+    assert out.first().hire_date == "2020"
+
+
+def test_use_database_returns_previous(spark):
+    catalog.ensure_database(spark, "scratch_db")
+    before = spark.catalog.currentDatabase()
+    previous = catalog.use_database(spark, "scratch_db")
+    try:
+        assert previous == before and spark.catalog.currentDatabase() == "scratch_db"
+    finally:
+        catalog.use_database(spark, previous)

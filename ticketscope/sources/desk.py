@@ -74,10 +74,6 @@ class Desk:
     members: DataFrame
     surveys: DataFrame
 
-    def as_views(self) -> dict[str, DataFrame]:
-        return {"support_tickets": self.tickets, "agents": self.agents,
-                "members": self.members, "survey_responses": self.surveys}
-
 
 def read_desk(spark: SparkSession, folder: str) -> Desk:
     """Read tickets, agents, members and survey responses from one folder."""
@@ -88,7 +84,3 @@ def read_desk(spark: SparkSession, folder: str) -> Desk:
         surveys=read_table(spark, folder, "survey_responses"),
     )
 
-
-def read_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ticket change feed."""
-    return read_table(spark, folder, "ticket_updates")
