@@ -65,9 +65,9 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's files, under the session's shared checkpoint folder.
 
     On a cluster `spark.checkpoint.dir` names storage every executor can
-    reach; the folder is never a machine-local temporary directory.
+    reach; when it is unset the session's warehouse folder is used. Never a
+    machine-local temporary directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs")
     return f"{root.rstrip('/')}/ticketscope/{purpose}-{uuid.uuid4().hex}"
