@@ -90,3 +90,21 @@ def test_incremental_wide_table(spark, responses_first):
             _land(folder, table, parts[i], i)
         result = jobs.incremental_dashboard_append(spark, folder, root)
     assert_same(result, duck(data_dir(SOURCE)), reference_sql("dashboard_data"))
+
+
+def test_partial_sums_compaction_keeps_totals(spark):
+    from ticketscope.streaming.aggregates import PartialSums
+    sink = PartialSums(spark, tempfile.mkdtemp(prefix="partials-"), ["k"], ["n"])
+    # Made-up partial sums of four micro-batches.
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("b", 4), (None, 5)], [("a", 6)]]
+    for i, rows in enumerate(batches[:2]):
+        sink.write_batch(spark.createDataFrame(rows, "k string, n long"), i)
+    sink.compact()
+    sink.write_batch(spark.createDataFrame(batches[1], "k string, n long"), 1)  # a replayed batch
+    for i, rows in enumerate(batches[2:], start=2):
+        sink.write_batch(spark.createDataFrame(rows, "k string, n long"), i)
+    before = {r.k: r.n for r in sink.totals().collect()}
+    sink.compact()
+    sink.compact()
+    after = {r.k: r.n for r in sink.totals().collect()}
+    assert before == after == {"a": 10, "b": 6, None: 5}

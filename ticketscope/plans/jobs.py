@@ -410,6 +410,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = No
     sink = aggregates.hourly_sink(spark, f"{r}/partials")
     stream = aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets")
     aggregates.run_to_end(sink.start(stream, aggregates.hourly_partials, f"{r}/_progress"))
+    sink.compact()
     return aggregates.hourly_volume(sink)
 
 
@@ -419,6 +420,7 @@ def stream_daily_sla(spark: SparkSession, folder: str, root: str | None = None)
     sink = aggregates.daily_sink(spark, f"{r}/partials")
     stream = aggregates.stream_table(spark, _source(folder, "support_tickets"), "support_tickets")
     aggregates.run_to_end(sink.start(stream, aggregates.daily_partials, f"{r}/_progress"))
+    sink.compact()
     return aggregates.daily_sla(sink)
 
 
@@ -430,6 +432,7 @@ def stream_team_csat(spark: SparkSession, folder: str, root: str | None = None)
     matched = aggregates.team_csat_stream(responses, read_table(spark, folder, "support_tickets"),
                                           read_table(spark, folder, "agents"))
     aggregates.run_to_end(sink.start(matched, aggregates.team_csat_partials, f"{r}/_progress"))
+    sink.compact()
     return aggregates.team_csat(sink)
 
 
