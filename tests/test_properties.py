@@ -202,3 +202,11 @@ def test_use_database_returns_previous(spark):
         assert previous == before and spark.catalog.currentDatabase() == "scratch_db"
     finally:
         catalog.use_database(spark, previous)
+
+
+def test_command_line_writes_a_job(spark):
+    from ticketscope.__main__ import job_names, main
+    assert "team_sla" in job_names() and "dashboard_data" in job_names()
+    out = tempfile.mkdtemp(prefix="cli-") + "/team_sla"
+    assert main(["team_sla", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.team_sla(spark, data_dir("sf0.001")).count()
