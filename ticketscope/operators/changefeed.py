@@ -49,26 +49,32 @@ def current_tickets(tickets: DataFrame, updates: DataFrame, fields: list[str] =
 
 
 def _distinct_changes(updates: DataFrame) -> DataFrame:
-    """One row per change_id (redeliveries are identical), with its change day."""
-    return updates.dropDuplicates(["change_id"]).withColumn("_day", F.to_date("changed_at"))
+    """One row per change_id (redeliveries are identical), with the hour it was made.
+
+    Windows over a ticket's changes run per (ticket, hour), plus one over a
+    summary row per (ticket, hour): a ticket changed very often still spreads
+    over many tasks, and the summary window is bounded by the calendar.
+    """
+    return (updates.dropDuplicates(["change_id"])
+            .withColumn("_slot", F.floor(F.unix_timestamp("changed_at") / 3600)))
 
 
 def state_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of each ticket's states; one row per distinct change.
 
-    Changes are ordered within (ticket, day); the last change of a day takes
-    its end from the first change of the ticket's next day with changes,
-    found over one summary row per (ticket, day). No task ever holds all
-    changes of one ticket.
+    Changes are ordered within (ticket, hour); the last change of an hour
+    takes its end from the first change of the ticket's next hour with
+    changes, found over one summary row per (ticket, hour). No task ever
+    holds all changes of one ticket.
     """
     ch = _distinct_changes(updates)
-    in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
-    ch = ch.withColumn("_next", F.lead("changed_at").over(in_day))
-    days = ch.groupBy("ticket_id", "_day").agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
-    by_day = Window.partitionBy("ticket_id").orderBy("_day")
-    days = days.select("ticket_id", "_day", F.lead("_first").over(by_day).alias("_next_day"))
-    valid_to = F.coalesce(F.col("_next"), F.col("_next_day.changed_at"))
-    return (ch.join(days, ["ticket_id", "_day"], "left")
+    in_slot = Window.partitionBy("ticket_id", "_slot").orderBy("changed_at", "change_id")
+    ch = ch.withColumn("_next", F.lead("changed_at").over(in_slot))
+    slots = ch.groupBy("ticket_id", "_slot").agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
+    by_slot = Window.partitionBy("ticket_id").orderBy("_slot")
+    slots = slots.select("ticket_id", "_slot", F.lead("_first").over(by_slot).alias("_next_slot"))
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_slot.changed_at"))
+    return (ch.join(slots, ["ticket_id", "_slot"], "left")
             .select("ticket_id", "change_id", F.col("changed_at").alias("valid_from"),
                     valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"),
                     "status", "agent_id", "priority", "closed_at"))
@@ -77,23 +83,23 @@ def state_history(updates: DataFrame) -> DataFrame:
 def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -> DataFrame:
     """Each distinct change with `_before`, the ticket's previous value of `column`.
 
-    The previous value comes from the same (ticket, day) or, for a day's first
-    change, from the last change of the ticket's previous day with changes,
+    The previous value comes from the same (ticket, hour) or, for an hour's
+    first change, from the last change of the ticket's previous hour with changes,
     or for the ticket's first change from its snapshot row (if `tickets` is
     given and holds the ticket).
     `_has_before` tells whether there was a previous value at all, and
     `_feed_before_at` when the previous change in the feed was made. Windows
-    never span more than one ticket-day, or one row per ticket-day.
+    never span more than one ticket-hour, or one row per ticket-hour.
     """
     ch = _distinct_changes(updates)
-    in_day = Window.partitionBy("ticket_id", "_day").orderBy("changed_at", "change_id")
+    in_slot = Window.partitionBy("ticket_id", "_slot").orderBy("changed_at", "change_id")
     ch = ch.withColumn("_prev", F.lag(F.struct(F.col(column).alias("v"), F.col("changed_at").alias("at")))
-                       .over(in_day))
+                       .over(in_slot))
     order = F.struct("changed_at", "change_id", F.col(column).alias("v"))
-    days = ch.groupBy("ticket_id", "_day").agg(F.max(order).alias("_last"))
-    by_day = Window.partitionBy("ticket_id").orderBy("_day")
-    days = days.select("ticket_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    steps = ch.join(days, ["ticket_id", "_day"], "left")
+    slots = ch.groupBy("ticket_id", "_slot").agg(F.max(order).alias("_last"))
+    by_slot = Window.partitionBy("ticket_id").orderBy("_slot")
+    slots = slots.select("ticket_id", "_slot", F.lag("_last").over(by_slot).alias("_prev_slot"))
+    steps = ch.join(slots, ["ticket_id", "_slot"], "left")
     if tickets is not None:
         # ticket_id is unique in the snapshot, so this join adds no rows.
         snap = tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
@@ -102,13 +108,13 @@ def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -
         steps = steps.withColumn("_snap", F.lit(None).cast(f"struct<v:{ch.schema[column].dataType.simpleString()}>"))
     # Chosen by which earlier row exists, not by value: a previous value may itself be NULL.
     before = (F.when(F.col("_prev").isNotNull(), F.col("_prev").getField("v"))
-              .when(F.col("_prev_day").isNotNull(), F.col("_prev_day.v"))
+              .when(F.col("_prev_slot").isNotNull(), F.col("_prev_slot.v"))
               .otherwise(F.col("_snap").getField("v")))
-    feed_before_at = F.coalesce(F.col("_prev").getField("at"), F.col("_prev_day.changed_at"))
+    feed_before_at = F.coalesce(F.col("_prev").getField("at"), F.col("_prev_slot.changed_at"))
     return (steps
-            .withColumn("_has_feed_before", F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull())
+            .withColumn("_has_feed_before", F.col("_prev").isNotNull() | F.col("_prev_slot").isNotNull())
             .withColumn("_feed_before_at", feed_before_at)
-            .withColumn("_has_before", F.col("_prev").isNotNull() | F.col("_prev_day").isNotNull()
+            .withColumn("_has_before", F.col("_prev").isNotNull() | F.col("_prev_slot").isNotNull()
                         | F.col("_snap").isNotNull())
             .withColumn("_before", before))
 

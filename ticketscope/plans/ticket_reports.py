@@ -101,22 +101,23 @@ def repeat_contacts(tickets: DataFrame, window_days: int = 7) -> DataFrame:
     """Tickets whose member's preceding ticket was created at most `window_days` days before.
 
     A member's tickets are ordered by created_at, then ticket_id. The order is
-    evaluated per (member, day), so a very active member is spread over many
-    tasks; the first ticket of a day takes as predecessor the last ticket of
-    the member's previous day with tickets, found by a window over one
-    summary row per (member, day), which the calendar bounds.
+    evaluated per (member, hour of creation), so a very active member is
+    spread over many tasks; the first ticket of an hour takes as predecessor
+    the last ticket of the member's previous hour with tickets, found by a
+    window over one summary row per (member, hour), which the calendar bounds.
     """
+    secs = epoch_seconds("created_at")
     t = (tickets.where(F.col("member_id").isNotNull())
-         .select("ticket_id", "member_id", "created_at",
-                 epoch_seconds("created_at").alias("secs"), calendar_date("created_at").alias("day")))
+         .select("ticket_id", "member_id", "created_at", secs.alias("secs"),
+                 F.floor(secs / 3600).alias("hour")))
     me = F.struct("created_at", "ticket_id", "secs")
-    in_day = Window.partitionBy("member_id", "day").orderBy("created_at", "ticket_id")
-    within = t.withColumn("_me", me).withColumn("_prev", F.lag("_me").over(in_day))
-    days = within.groupBy("member_id", "day").agg(F.max("_me").alias("_last"))
-    by_day = Window.partitionBy("member_id").orderBy("day")
-    days = days.select("member_id", "day", F.lag("_last").over(by_day).alias("_prev_day"))
-    pairs = (within.join(days, ["member_id", "day"], "left")
-             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_prev_day").alias("p"))
+    in_hour = Window.partitionBy("member_id", "hour").orderBy("created_at", "ticket_id")
+    within = t.withColumn("_me", me).withColumn("_prev", F.lag("_me").over(in_hour))
+    hours = within.groupBy("member_id", "hour").agg(F.max("_me").alias("_last"))
+    by_hour = Window.partitionBy("member_id").orderBy("hour")
+    hours = hours.select("member_id", "hour", F.lag("_last").over(by_hour).alias("_prev_hour"))
+    pairs = (within.join(hours, ["member_id", "hour"], "left")
+             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_prev_hour").alias("p"))
              .where(F.col("p").isNotNull()))
     gap = F.col("secs") - F.col("p.secs")
     return (pairs.where(gap <= F.lit(window_days * 24 * 3600))
