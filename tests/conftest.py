@@ -13,7 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """Folder `name` (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR; skips if it is absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
