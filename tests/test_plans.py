@@ -22,7 +22,8 @@ READ_ONLY = [
     "repeat_contacts", "comment_phrase_counts", "resolution_time_quantiles",
     "approx_resolution_quantiles", "approx_distinct_members_per_agent", "data_quality_summary",
     "orphan_references", "duplicate_surveys", "status_mismatch", "sample_tickets",
-    "ticket_state_history", "agent_reassignments", "reopen_rate", "merged_team_sla", "late_changes",
+    "ticket_state_history", "agent_reassignments", "reopen_rate", "first_contact_resolution",
+    "merged_team_sla", "late_changes",
 ]
 
 

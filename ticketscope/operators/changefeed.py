@@ -274,3 +274,16 @@ class TicketStateTable:
          .repartitionByRange(self.PART, "ticket_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.PART).parquet(self.path))
+
+
+def handovers_and_reopenings(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per changed ticket: hand-overs between agents within the feed, and reopenings.
+
+    Hand-overs compare each change's agent with the previous change's (the
+    snapshot agent is not used, as a snapshot often holds the final state);
+    reopenings follow `reopened_tickets`. Both are aggregations per ticket.
+    """
+    steps = _with_previous(None, updates, "agent_id")
+    moved = F.col("_has_feed_before") & ~F.col("agent_id").eqNullSafe(F.col("_before"))
+    handovers = steps.groupBy("ticket_id").agg(F.count_if(moved).alias("handovers"))
+    return handovers.join(reopened_tickets(tickets, updates).select("ticket_id", "reopenings"), "ticket_id")

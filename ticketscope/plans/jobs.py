@@ -339,6 +339,15 @@ def reopen_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_reports.reopen_rate(reopened, read_table(spark, folder, "agents"))
 
 
+def first_contact_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each agent's closed tickets per week never handed over or reopened."""
+    tickets = read_table(spark, folder, "support_tickets")
+    feed = read_table(spark, folder, "ticket_updates")
+    current = changefeed.current_tickets(tickets, feed, ["created_at", "closed_at", "agent_id"])
+    return ticket_reports.first_contact_resolution(
+        current, changefeed.handovers_and_reopenings(tickets, feed))
+
+
 def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Team SLA share over current ticket states after the feed is applied."""
     d = read_desk(spark, folder)

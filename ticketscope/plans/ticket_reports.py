@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketscope.functions.columns import (
-    calendar_date, epoch_seconds, folded, parse_date, rounded_ratio,
+    calendar_date, epoch_seconds, folded, iso_week, iso_year, parse_date, rounded_ratio,
     seconds_from_minutes, squeeze_space, tenure_band,
 )
 from ticketscope.operators.enrich import join_agents
@@ -207,3 +207,21 @@ def reopen_rate(reopened: DataFrame, agents: DataFrame) -> DataFrame:
                  F.count_if(F.col("reopenings") > 0).alias("reopened_tickets"),
                  F.sum("reopenings").cast("long").alias("reopenings"))
             .withColumn("reopen_pct", rounded_ratio(F.col("reopened_tickets"), F.col("changed_tickets"), scale=100)))
+
+
+def first_contact_resolution(current: DataFrame, feed_stats: DataFrame) -> DataFrame:
+    """Per current agent and ISO week of creation: closed tickets and the share resolved at first contact.
+
+    `current` holds each ticket's current state (created_at, closed_at,
+    agent_id); `feed_stats` the hand-overs and reopenings of changed tickets.
+    A closed ticket counts as resolved at first contact when it was never
+    handed over between agents and never reopened; tickets without changes
+    qualify by definition.
+    """
+    t = (current.where(F.col("closed_at").isNotNull())
+         .join(feed_stats, "ticket_id", "left")
+         .withColumn("_first", (F.coalesce(F.col("handovers"), F.lit(0)) == 0)
+                     & (F.coalesce(F.col("reopenings"), F.lit(0)) == 0)))
+    return (t.groupBy("agent_id", iso_year("created_at").alias("iso_year"), iso_week("created_at").alias("week"))
+            .agg(rows().alias("closed_tickets"), F.count_if("_first").alias("first_contact"))
+            .withColumn("fcr_pct", rounded_ratio(F.col("first_contact"), F.col("closed_tickets"), scale=100)))
