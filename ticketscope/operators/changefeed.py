@@ -191,6 +191,7 @@ def late_changes(updates_with_arrival: DataFrame, block_rows: int = 1 << 16) ->
                .join(first_seen, "change_id", "left"))
     return flagged.select(
         "ticket_id", "change_id", "changed_at", "status",
+        F.element_at(F.split(F.col("arrival.file"), "/"), -1).alias("arrival_file"),
         F.col("arrival.row").alias("arrival_row"),
         F.col("_newest.change_id").alias("newest_change_id"),
         F.col("_newest.changed_at").alias("newest_changed_at"),
