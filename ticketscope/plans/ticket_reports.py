@@ -15,7 +15,9 @@ from ticketscope.operators.enrich import join_agents
 from ticketscope.operators.measures import mean_minutes, mean_rating, rows, sla_percent
 from ticketscope.operators.quantiles import approx_quantiles, exact_quantiles
 
+# SLA targets in minutes swept by default: a quarter hour up to a day.
 DEFAULT_THRESHOLDS = (15, 30, 60, 120, 240, 480, 1440)
+# Resolution-time percentiles reported per team, and their column names.
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_NAMES = ("p50_min", "p90_min", "p99_min")
 
