@@ -169,35 +169,40 @@ def approx_distinct_members_per_agent(tickets: DataFrame, rsd: float = 0.01) ->
 
 
 def daily_backlog(tickets: DataFrame, agents: DataFrame) -> DataFrame:
-    """Per team and creation day: tickets created, tickets closed, and tickets open at day end.
+    """Per team and creation day: tickets created, closed, open at day end, and waiting over a day.
 
     A ticket is open at the end of day D when it was created on or before D
-    and closed after D (or not at all). Each ticket becomes two events, +1 on
-    its creation day and -1 on its closing day (on its creation day when it
-    closed that day or earlier), and the open count is a running sum of the
-    events over one summary row per (team, day). No join of days with tickets
-    is needed. Days on which the team created no ticket give no row.
+    and closed after D (or not at all); it has waited over a day when it is
+    open at the end of D and was created before D (so more than 24 hours
+    before the day ended). Each ticket becomes a few events (+1 when it
+    starts to count, -1 when it stops), and both counts are running sums
+    of the events over one summary row per (team, day). No join of days with
+    tickets is needed. Days on which the team created no ticket give no row.
     """
     t = join_agents(tickets.select("agent_id", "created_at", "closed_at"), agents).select(
         "team", calendar_date("created_at").alias("cd"), calendar_date("closed_at").alias("xd"))
-    created = t.select("team", F.col("cd").alias("day"), F.lit(1).alias("created"),
-                       F.lit(0).alias("closed"), F.lit(1).alias("delta"))
-    closed = t.where(F.col("xd").isNotNull()).select(
-        "team", F.col("xd").alias("day"), F.lit(0).alias("created"), F.lit(1).alias("closed"),
-        F.lit(0).alias("delta"))
-    leave = t.where(F.col("xd").isNotNull()).select(
-        "team", F.greatest("xd", "cd").alias("day"), F.lit(0).alias("created"), F.lit(0).alias("closed"),
-        F.lit(-1).alias("delta"))
-    per_day = (created.unionByName(closed).unionByName(leave).groupBy("team", "day")
-               .agg(F.sum("created").alias("created"), F.sum("closed").alias("closed"),
-                    F.sum("delta").alias("delta")))
+    closes = F.col("xd").isNotNull()
+
+    def event(day: Column, created=0, closed=0, open_=0, waiting=0, where: Column | None = None) -> DataFrame:
+        rows_ = t if where is None else t.where(where)
+        return rows_.select("team", day.alias("day"), F.lit(created).alias("created"), F.lit(closed).alias("closed"),
+                            F.lit(open_).alias("open"), F.lit(waiting).alias("waiting"))
+
+    next_day = F.date_add("cd", 1)
+    events = (event(F.col("cd"), created=1, open_=1)
+              .unionByName(event(F.col("xd"), closed=1, where=closes))
+              # Closed on or before its creation day: never open at a day end.
+              .unionByName(event(F.greatest("xd", "cd"), open_=-1, where=closes))
+              .unionByName(event(next_day, waiting=1, where=~closes | (F.col("xd") > next_day)))
+              .unionByName(event(F.col("xd"), waiting=-1, where=closes & (F.col("xd") > next_day))))
+    per_day = events.groupBy("team", "day").agg(*[F.sum(c).alias(c) for c in ("created", "closed", "open", "waiting")])
     # One row per (team, day with events): bounded by the calendar, not by tickets.
     running = Window.partitionBy("team").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_day.withColumn("open_at_end", F.sum("delta").over(running))
+    return (per_day.withColumn("open_at_end", F.sum("open").over(running))
+            .withColumn("waiting_over_day", F.sum("waiting").over(running))
             .where(F.col("created") > 0)
-            .select("team", "day", F.col("created").cast("long").alias("created"),
-                    F.col("closed").cast("long").alias("closed"),
-                    F.col("open_at_end").cast("long").alias("open_at_end"))
+            .select("team", "day", *[F.col(c).cast("long").alias(c)
+                                     for c in ("created", "closed", "open_at_end", "waiting_over_day")])
             .orderBy(F.asc_nulls_first("team"), "day"))
 
 
