@@ -438,9 +438,9 @@ def stream_team_csat(spark: SparkSession, folder: str, root: str | None = None)
     r = _root(spark, root, "team_csat")
     sink = aggregates.team_csat_sink(spark, f"{r}/partials")
     responses = aggregates.stream_table(spark, _source(folder, "survey_responses"), "survey_responses")
-    matched = aggregates.team_csat_stream(responses, read_table(spark, folder, "support_tickets"),
+    reduce = aggregates.team_csat_reducer(read_table(spark, folder, "support_tickets"),
                                           read_table(spark, folder, "agents"))
-    aggregates.run_to_end(sink.start(matched, aggregates.team_csat_partials, f"{r}/_progress"))
+    aggregates.run_to_end(sink.start(responses, reduce, f"{r}/_progress"))
     sink.compact()
     return aggregates.team_csat(sink)
 
