@@ -230,7 +230,7 @@ class TicketStateTable:
                                F.lit(None).cast("long").alias("last_change_id"),
                                F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
                                self._month().alias(self.PART))
-        (rows.repartitionByRange(self.PART, "ticket_id")
+        (rows.repartitionByRange(self.PART, "ticket_id").sortWithinPartitions("ticket_id")
          .write.mode("overwrite").partitionBy(self.PART).parquet(self.path))
 
     def exists(self) -> bool:
@@ -246,45 +246,45 @@ class TicketStateTable:
         return self.spark.read.parquet(self.path).select(*CURRENT_COLUMNS)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of feed rows to the stored table."""
-        latest = latest_changes(changes)
-        stored = self.spark.read.parquet(self.path)
-        hit = stored.join(latest.select("ticket_id"), "ticket_id", "left_semi")
-        both = hit.alias("s").join(latest.alias("l"), "ticket_id", "full_outer")
-        newer = (F.col("s.ticket_id").isNull()
-                 | F.col("s.last_change_id").isNull()
-                 | (_order_key(F.col("l.last_changed_at"), F.col("l.last_change_id"))
-                    > _order_key(F.col("s.last_changed_at"), F.col("s.last_change_id"))))
-        cols = [*STATE_FIELDS, "last_change_id", "last_changed_at"]
-        merged = both.select(
-            "ticket_id",
-            *[F.when(newer, F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols],
-            F.col(f"s.{self.PART}").alias("_old_month"))
-        merged = merged.withColumn(self.PART, self._month())
-        months = (merged.select(F.col(self.PART).alias("m"))
-                  .union(merged.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias("m")))
-                  .distinct())
-        untouched = (stored.join(months, stored[self.PART] == months["m"], "left_semi")
-                     .join(latest.select("ticket_id"), "ticket_id", "left_anti"))
-        rewritten = (untouched.select("ticket_id", *cols, self.PART)
-                     .unionByName(merged.select("ticket_id", *cols, self.PART)))
-        # The new contents read the table being replaced, so materialise them in
-        # the shared checkpoint folder first; this also cuts the lineage.
-        rewritten = rewritten.checkpoint(eager=True)
-        (rewritten.select(*TICKET_COLUMNS, "last_change_id", "last_changed_at", self.PART)
-         .repartitionByRange(self.PART, "ticket_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.PART).parquet(self.path))
-
-
-def handovers_and_reopenings(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per changed ticket: hand-overs between agents within the feed, and reopenings.
-
-    Hand-overs compare each change's agent with the previous change's (the
-    snapshot agent is not used, as a snapshot often holds the final state);
-    reopenings follow `reopened_tickets`. Both are aggregations per ticket.
-    """
-    steps = _with_previous(None, updates, "agent_id")
-    moved = F.col("_has_feed_before") & ~F.col("agent_id").eqNullSafe(F.col("_before"))
-    handovers = steps.groupBy("ticket_id").agg(F.count_if(moved).alias("handovers"))
-    return handovers.join(reopened_tickets(tickets, updates).select("ticket_id", "reopenings"), "ticket_id")
+        """Apply a batch of feed rows to the stored table.
+
+        Stored rows are looked up only within the batch's ticket-id range,
+        which reaches the Parquet scan of the id-sorted files, and only the
+        touched months are read back for rewriting.
+        """
+        latest = latest_changes(changes).persist()
+        try:
+            low, high = latest.agg(F.min("ticket_id"), F.max("ticket_id")).first()
+            if low is None:
+                return
+            stored = self.spark.read.parquet(self.path)
+            ids = latest.select("ticket_id")
+            hit = stored.where(F.col("ticket_id").between(low, high)).join(ids, "ticket_id", "left_semi")
+            both = hit.alias("s").join(latest.alias("l"), "ticket_id", "full_outer")
+            newer = (F.col("s.ticket_id").isNull()
+                     | F.col("s.last_change_id").isNull()
+                     | (_order_key(F.col("l.last_changed_at"), F.col("l.last_change_id"))
+                        > _order_key(F.col("s.last_changed_at"), F.col("s.last_change_id"))))
+            cols = [*STATE_FIELDS, "last_change_id", "last_changed_at"]
+            merged = both.select(
+                "ticket_id",
+                *[F.when(newer, F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols],
+                F.col(f"s.{self.PART}").alias("_old_month"))
+            merged = merged.withColumn(self.PART, self._month())
+            # Months a batch touches: a short list, bounded by the calendar.
+            months = [r[0] for r in merged.select(F.col(self.PART).alias("m"))
+                      .union(merged.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias("m")))
+                      .distinct().collect()]
+            untouched = (stored.where(F.col(self.PART).isin(months))
+                         .join(ids, "ticket_id", "left_anti"))
+            rewritten = (untouched.select("ticket_id", *cols, self.PART)
+                         .unionByName(merged.select("ticket_id", *cols, self.PART)))
+            # The new contents read the table being replaced, so materialise them in
+            # the shared checkpoint folder first; this also cuts the lineage.
+            rewritten = rewritten.checkpoint(eager=True)
+            (rewritten.select(*TICKET_COLUMNS, "last_change_id", "last_changed_at", self.PART)
+             .repartitionByRange(self.PART, "ticket_id").sortWithinPartitions("ticket_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.PART).parquet(self.path))
+        finally:
+            latest.unpersist()
