@@ -129,16 +129,15 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     """(doc_id, first, last): ranges of byte positions of `docs` (doc_id, text) where a repeated window starts."""
     docs = docs.select("doc_id", "text")
     runs = _runs(docs, length)
-    again = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ"))
-             .where("n > 1").drop("n"))
+    again = checkpointed(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
     runs = checkpointed(runs.join(again, "anchor"))
-    kinds = checkpointed(runs.groupBy("anchor", "content", "differ")
+    kinds = checkpointed(runs.groupBy("anchor", "content")
                          .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")))
     equal = runs.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "first", "last")
 
-    differing = kinds.where("differ")
-    sizes = differing.groupBy("anchor").agg((F.count(F.lit(1)) > GROUP).alias("large"))
-    wanted = (differing.join(sizes, "anchor")
+    sizes = checkpointed(kinds.groupBy("anchor").count().where("count > 1")
+                         .select("anchor", (F.col("count") > GROUP).alias("large")))
+    wanted = (kinds.join(sizes, "anchor")
               .select("one.doc_id", F.struct("anchor", "one.first", "one.last", (F.col("n") > 1).alias("known"), "large").alias("run"))
               .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
 
