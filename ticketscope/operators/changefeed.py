@@ -238,7 +238,9 @@ class TicketStateTable:
         try:
             self.spark.read.parquet(self.path)
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def read(self) -> DataFrame:
@@ -270,7 +272,8 @@ class TicketStateTable:
                 "ticket_id",
                 *[F.when(newer, F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols],
                 F.col(f"s.{self.PART}").alias("_old_month"))
-            merged = merged.withColumn(self.PART, self._month())
+            # A ticket stays in the partition it was first stored in: one that loses its last row isn't rewritten.
+            merged = merged.withColumn(self.PART, F.coalesce("_old_month", self._month()))
             # Months a batch touches: a short list, bounded by the calendar.
             months = [r[0] for r in merged.select(F.col(self.PART).alias("m"))
                       .union(merged.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias("m")))

@@ -41,11 +41,18 @@ def _solve_block(pairs: DataFrame, other: DataFrame, other_key: str, other_col:
     return mu, eff
 
 
-def fit_effects(examples: DataFrame, lam: float = 5.0, tol: float = 1e-9, max_iter: int = 100) -> EffectsFit:
-    """Fit mu and agent and member effects from rows of (agent_id, member_id, rating)."""
+def fit_effects(examples: DataFrame, lam: float = 5.0, tol: float = 1e-9, max_iter: int = 5000) -> EffectsFit:
+    """Fit mu and agent and member effects from rows of (agent_id, member_id, rating).
+
+    Groups of agents that share few members need many rounds. A fit that hasn't
+    settled after `max_iter` raises an error. Without ratings there are no
+    effects and mu is 0.
+    """
     pairs = (examples.groupBy("agent_id", "member_id")
              .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("rating").cast("double")).alias("s"))
              .checkpoint())
+    if pairs.isEmpty():
+        return EffectsFit(0.0, pairs.select("agent_id", F.col("c").alias("ratings"), F.col("s").alias("effect")), 0)
     b = pairs.select("member_id").distinct().withColumn("b", F.lit(0.0))
     a_prev, mu_prev = None, None
     for it in range(1, max_iter + 1):
@@ -60,6 +67,8 @@ def fit_effects(examples: DataFrame, lam: float = 5.0, tol: float = 1e-9, max_it
             if max(float(moved or 0.0), abs(mu_a - mu_prev)) < tol:
                 break
         a_prev, mu_prev = a.select("agent_id", F.col("a").alias("a_prev")), mu_a
+    else:
+        raise RuntimeError(f"the agent effects still moved after {max_iter} rounds")
     # A last exact (mu, a) solve against the final member effects keeps mu and a consistent.
     mu, a = _solve_block(pairs, b, "member_id", "b", "agent_id", lam)
     agents = a.select("agent_id", F.col("n").cast("long").alias("ratings"), F.col("e").alias("effect"))

@@ -47,16 +47,20 @@ def ticket_quarantine(tickets: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def gender_code(gender: str = "gender") -> Column:
+    """Female, Male or Non-binary from the register's spellings; NULL for anything else."""
+    g = folded(gender)
+    return (F.when(g.isin("f", "female"), F.lit("Female"))
+            .when(g.isin("m", "male"), F.lit("Male"))
+            .when(g == "non-binary", F.lit("Non-binary")))
+
+
 def clean_members(members: DataFrame) -> DataFrame:
     """One row per member with typed join dates and tidy demographic codes."""
-    g = folded("gender")
-    gender = (F.when(g.isin("f", "female"), F.lit("Female"))
-              .when(g.isin("m", "male"), F.lit("Male"))
-              .when(g == "non-binary", F.lit("Non-binary")))
     age = F.when(F.col("age").between(1, 120), F.col("age"))
     # Rows sharing a member_id are copies, so any one of them stands for the member.
     return (members.dropDuplicates(["member_id"])
-            .select("member_id", age.alias("age"), gender.alias("gender"),
+            .select("member_id", age.alias("age"), gender_code().alias("gender"),
                     F.upper(trim_space("state")).alias("state"),
                     parse_date("join_date", "yyyy-MM-dd", "MM/dd/yyyy").alias("join_date")))
 
@@ -167,7 +171,7 @@ def data_quality_summary(tickets: DataFrame, agents: DataFrame, members: DataFra
     def unpivot(df: DataFrame, table: str, checks: list[str]) -> DataFrame:
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("failing"))
                                     for c in checks])).alias("p")
-        return df.select(F.lit(table).alias("table_name"), F.col("total").cast("long").alias("total_rows"), pairs) \
+        return df.select(F.lit(table).alias("table_name"), F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total_rows"), pairs) \
                  .select("table_name", "p.check_name", "total_rows",
                          F.coalesce(F.col("p.failing"), F.lit(0).cast("long")).alias("failing"))
 

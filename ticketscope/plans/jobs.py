@@ -131,8 +131,9 @@ def csat_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csat_heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean CSAT by agent location, one column per member gender."""
-    return reports.csat_heatmap(_facts(spark, folder), values=list(reports.GENDERS))
+    """Mean CSAT by agent location, one column per member gender; `Other` also holds unknown ones."""
+    facts = _facts(spark, folder).withColumn("gender", F.coalesce(quality.gender_code(), F.lit("Other")))
+    return reports.csat_heatmap(facts, values=list(reports.GENDERS))
 
 
 def csat_heatmap_state_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,13 +311,14 @@ def sample_tickets(spark: SparkSession, folder: str, rate: float = 0.1, seed: in
 # The ticket change feed.
 
 def apply_ticket_updates(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Start a current-state table from the snapshot, merge the feed into it, read it back.
+    """Merge the change feed into the current-state table, started from the snapshot if there is none, and read it back.
 
     The table lives at `path` (default: a fresh folder under the session's
     checkpoint folder); the merge rewrites only the creation months it touches.
     """
     table = changefeed.TicketStateTable(spark, path or catalog.run_folder(spark, "tickets_current"))
-    table.initialize(read_table(spark, folder, "support_tickets"))
+    if not table.exists():
+        table.initialize(read_table(spark, folder, "support_tickets"))
     table.merge(read_table(spark, folder, "ticket_updates"))
     return table.read()
 

@@ -21,8 +21,8 @@ from ticketscope.operators.measures import (
 )
 
 
-# Gender codes that get a column in the matrix form of the CSAT heatmap.
-GENDERS = ("Female", "Male", "Non-binary")
+# Columns of the matrix form of the CSAT heatmap; every rating falls under one of them.
+GENDERS = ("Female", "Male", "Non-binary", "Other")
 
 
 def _week_keys(by_year: bool, week_name: str) -> list[Column]:
@@ -198,11 +198,10 @@ def team_week_over_week(facts: DataFrame) -> DataFrame:
     """Each team's weekly SLA share beside the previous calendar week's, with the change."""
     weekly = (facts.groupBy("team", _week_start("created_at").alias("week_start"))
               .agg(rows().alias("tickets"), sla_percent().alias("sla_pct")))
-    prev = weekly.select(F.col("team").alias("p_team"),
-                         F.date_add("week_start", 7).alias("p_week"),
-                         F.col("sla_pct").alias("prev_sla_pct"))
-    joined = weekly.join(prev, weekly.team.eqNullSafe(prev.p_team) & (weekly.week_start == prev.p_week),
-                         "left")
+    # The window runs over one row per team and week.
+    w = Window.partitionBy("team").orderBy("week_start")
+    joined = weekly.withColumn("prev_sla_pct", F.when(
+        F.date_add(F.lag("week_start").over(w), 7) == F.col("week_start"), F.lag("sla_pct").over(w)))
     return joined.select(
         "team", iso_year("week_start").alias("iso_year"), iso_week("week_start").alias("week"),
         "tickets", "sla_pct", "prev_sla_pct",
@@ -228,9 +227,9 @@ def member_contact_summary(facts: DataFrame) -> DataFrame:
 
 
 def dashboard_schema(facts: DataFrame) -> DataFrame:
-    """Position, name, Spark type and nullability of each wide-table column."""
+    """Position, name, Spark type and nullability of each wide-table column; only the ticket's id and creation are always there."""
     spark = facts.sparkSession
-    rows_ = [(i + 1, f.name, f.dataType.simpleString(), f.nullable)
+    rows_ = [(i + 1, f.name, f.dataType.simpleString(), f.name not in ("ticket_id", "created_at"))
              for i, f in enumerate(facts.schema.fields)]
     return spark.createDataFrame(rows_, "position int, column_name string, data_type string, nullable boolean")
 

@@ -119,10 +119,10 @@ def repeat_contacts(tickets: DataFrame, window_days: int = 7) -> DataFrame:
     by_hour = Window.partitionBy("member_id").orderBy("hour")
     hours = hours.select("member_id", "hour", F.lag("_last").over(by_hour).alias("_prev_hour"))
     pairs = (within.join(hours, ["member_id", "hour"], "left")
-             .select("ticket_id", "member_id", "secs", F.coalesce("_prev", "_prev_hour").alias("p"))
+             .select("ticket_id", "member_id", "created_at", "secs", F.coalesce("_prev", "_prev_hour").alias("p"))
              .where(F.col("p").isNotNull()))
     gap = F.col("secs") - F.col("p.secs")
-    return (pairs.where(gap <= F.lit(window_days * 24 * 3600))
+    return (pairs.where(F.col("created_at") <= F.col("p.created_at") + F.make_dt_interval(F.lit(window_days)))
             .select("ticket_id", "member_id", F.col("p.ticket_id").alias("prior_ticket_id"),
                     (gap / F.lit(60)).alias("gap_minutes")))
 

@@ -15,18 +15,9 @@ class MissingColumnError(ValueError):
     """A raw table lacks a column that the jobs require."""
 
 
-# Columns found in each file, per Spark application: a file's footer is read
-# once per session, after which tables are read with their declared schema
-# and no inference at all.
-_FILE_COLUMNS: dict[tuple[str, str], frozenset[str]] = {}
-
-
 def file_columns(spark: SparkSession, path: str) -> frozenset[str]:
-    """Column names stored in a Parquet file or folder (footer read once per session)."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _FILE_COLUMNS:
-        _FILE_COLUMNS[key] = frozenset(spark.read.parquet(path).columns)
-    return _FILE_COLUMNS[key]
+    """Column names stored in a Parquet file or folder, read anew each time as exports are replaced."""
+    return frozenset(spark.read.parquet(path).columns)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
