@@ -70,6 +70,9 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(firsts, len(shingles), side="right")) - 1
     for level in (own, own + 1):
         parts = 2 * (int(firsts[level + 1]) - 1) * (100 - percent) // (100 + percent) + 1
+        if parts > firsts[max(0, level - 1)]:  # more parts than shingles, at low percentages: any shared shingle counts
+            keys.append(mix(shingles ^ np.uint64(level << 44)))
+            continue
         for turn in count():
             h = shingles if not turn else np.sort(mix(shingles + np.uint64(turn)))
             cuts = np.searchsorted(((h >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
@@ -159,31 +162,38 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a task sends each set once, so copies don't pile up under a key
         for batch in batches:
             ids, found, n = batch.column("doc_id").to_numpy(), [], 0
             for k, s in enumerate(shingle_sets(batch.column("text"), size)):
-                keys = part_keys(s, percent)
-                found.append((k, keys))
-                n += len(keys)
-                if n > 1 << 18 or k == len(ids) - 1:
-                    yield pa.RecordBatch.from_pydict({
-                        "part": np.concatenate([x for _, x in found]).view(np.int64),
-                        "doc_id": np.repeat(ids[[i for i, _ in found]], [len(x) for _, x in found])})
+                whole = hash(s.tobytes())
+                if len(s) and whole not in seen:
+                    if len(seen) < 1 << 20:
+                        seen.add(whole)
+                    found.append((ids[k], part_keys(s, percent)))
+                    n += len(found[-1][1])
+                if found and (n > 1 << 18 or k == len(ids) - 1):
+                    yield pa.RecordBatch.from_pydict({"part": np.concatenate([x for _, x in found]).view(np.int64),
+                                                      "doc_id": np.repeat([i for i, _ in found], [len(x) for _, x in found])})
                     found, n = [], 0
 
-    texts = docs.join(different.select("doc_id"), "doc_id")
     same_part = Window.partitionBy("part")
-    met = (texts.mapInArrow(keyed, "part long, doc_id long").withColumn("block", F.min("doc_id").over(same_part))
-           .where("block < doc_id").select("block", "doc_id").distinct())
-    blocks = _without_nested(checkpointed(met))
+    met = (docs.mapInArrow(keyed, "part long, doc_id long")
+           .select("doc_id", F.min("doc_id").over(same_part).alias("block"), F.max("doc_id").over(same_part).alias("last"))
+           .where("block < last").select("block", "doc_id").distinct())
+    first_copy = sets.join(different.select("set_a", "set_b", F.col("doc_id").alias("one")), ["set_a", "set_b"]).select("doc_id", "one")
+    blocks = (_merged(met).join(first_copy, "doc_id").select("block", F.col("one").alias("doc_id"))
+              .join(first_copy.toDF("block", "one"), "block")
+              .select(F.col("one").alias("block"), "doc_id").where("block != doc_id").distinct())
 
     sized = blocks.join(different.select("doc_id", "n_shingles"), "doc_id")
     load = sized.groupBy("block").agg(F.greatest(F.ceil(F.count(F.lit(1)) / CHUNK_DOCS),
                                                  F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES)).alias("chunks"))
     members = checkpointed(sized.join(load, "block")
                            .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks"))))
+    texts = checkpointed(docs.join(members.select("doc_id").union(load.select("block")).distinct(), "doc_id"))
     heads = load.select("block", F.col("block").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    first = _links(members.select("block", "doc_id", "chunk").union(heads).withColumn("old", F.lit(False)), docs, size, percent)
+    first = _links(members.select("block", "doc_id", "chunk").union(heads).withColumn("old", F.lit(False)), texts, size, percent)
     found = components(first)
 
     # Documents of cut blocks that aren't with the block's largest component meet all its chunks.
@@ -191,15 +201,17 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     main = cut.groupBy("block", "component_id").count().groupBy("block").agg(F.max_by("component_id", "count").alias("main"))
     apart = checkpointed(cut.join(main, "block").where("component_id != main")
-                         .select("block", "doc_id", "chunk", "chunks"))
+                         .select("block", "doc_id", "n_shingles", "chunks"))
     if not apart.isEmpty():
-        groups = apart.select("block", F.col("chunk").alias("with")).distinct()
+        parts = apart.groupBy("block").agg(F.greatest(F.ceil(F.count(F.lit(1)) / CHUNK_DOCS),
+                                                      F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES)).alias("parts"))
+        apart = apart.join(parts, "block").withColumn("with", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        groups = apart.select("block", "with").distinct()
         old = members.join(groups, "block").select("block", "doc_id", "chunk", "with", F.lit(True).alias("old"))
-        new = (apart.withColumn("with", F.col("chunk"))
-               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        new = (apart.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
                .select("block", "doc_id", "chunk", "with", F.lit(False).alias("old")))
         pairs = new.union(old).groupBy("block", "chunk", "with", "doc_id").agg(F.min("old").alias("old"))
-        found = components(found.toDF("a", "b").union(_links(pairs, docs, size, percent)))
+        found = components(found.toDF("a", "b").union(_links(pairs, texts, size, percent)))
 
     known = different.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -208,16 +220,15 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _without_nested(met: DataFrame) -> DataFrame:
-    """Leave out each block whose documents all are in the first block that its own first document is in."""
-    outer = met.groupBy(F.col("doc_id").alias("block")).agg(F.min("block").alias("outer"))
-    inside = met.select(F.col("block").alias("outer"), "doc_id", F.lit(1).alias("inside"))
-    nested = (met.join(outer, "block").join(inside, ["outer", "doc_id"], "left")
-              .groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.count("inside").alias("m")).where("n = m"))
-    return met.join(nested.select("block"), "block", "left_anti")
+def _merged(met: DataFrame) -> DataFrame:
+    """Blocks (block, doc_id) merged into the earliest block that any of their documents is in; who shared a block still does."""
+    own = checkpointed(met.withColumn("earliest", F.min("block").over(Window.partitionBy("doc_id"))))
+    target = checkpointed(own.groupBy("block").agg(F.min("earliest").alias("target")))
+    moved = own.join(target, (own["block"] == target["block"]) & (own["earliest"] > target["target"])).select("target", "doc_id")
+    return own.select("earliest", "doc_id").union(moved).toDF("block", "doc_id").distinct()
 
 
-def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) found by one signature tree for each group of `members`; rows marked `old` aren't compared with each other."""
     keys = [c for c in members.columns if c not in ("doc_id", "old")]
 
@@ -228,7 +239,7 @@ def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         pairs = list(SignatureTree([sets[k] for k in order]).links(percent, old if old.any() else None))
         return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
 
-    return members.join(docs, "doc_id").groupBy(*keys).applyInArrow(joined, "a long, b long")
+    return members.join(texts, "doc_id").groupBy(*keys).applyInArrow(joined, "a long, b long")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
