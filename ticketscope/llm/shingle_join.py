@@ -27,8 +27,8 @@ from ticketscope.llm.tables import checkpointed, read
 from ticketscope.llm.textbytes import LOWER, chunks, mix, prefix_sums, span_hashes, words
 
 LEAF = 32
-CHUNK_DOCS, CHUNK_SHINGLES = 128, 1 << 20
-#: Up to so many parts, a set with an empty part is dealt again by another hash until none is empty.
+CHUNK_DOCS, CHUNK_SHINGLES = 256, 1 << 20
+#: Up to so many parts, a set is dealt again by another hash until all parts that it keeps are filled.
 FEW_PARTS = 16
 
 
@@ -65,11 +65,19 @@ def size_classes(percent: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts: two linked sets have at least one in common."""
+    """Keys of a set's parts: two linked sets have at least one in common.
+
+    Linked sets differ in at most `differ` shingles. There are `spare` parts more
+    than needed to agree in one, so each set leaves out that many of its smallest:
+    the largest part in which both agree stays in both. Small parts would bring
+    together all documents that share a common line.
+    """
     firsts, keys = size_classes(percent), []
     own = int(np.searchsorted(firsts, len(shingles), side="right")) - 1
     for level in (own, own + 1):
-        parts = 2 * (int(firsts[level + 1]) - 1) * (100 - percent) // (100 + percent) + 1
+        differ = 2 * (int(firsts[level + 1]) - 1) * (100 - percent) // (100 + percent)
+        spare = (differ + 3) // 4
+        parts = differ + 1 + spare
         if parts > firsts[max(0, level - 1)]:  # more parts than shingles, at low percentages: any shared shingle counts
             keys.append(mix(shingles ^ np.uint64(level << 44)))
             continue
@@ -77,10 +85,12 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             h = shingles if not turn else np.sort(mix(shingles + np.uint64(turn)))
             cuts = np.searchsorted(((h >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
             sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(h + np.uint64(1)))])
-            filled = cuts[1:] > cuts[:-1]
-            label = np.arange(parts, dtype=np.uint64) + np.uint64((level << 44) + (turn << 34))
-            keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(label))[filled])
-            if parts > FEW_PARTS or filled.all():
+            size = np.diff(cuts)
+            kept = np.argsort(size, kind="stable")[spare:]
+            kept = kept[size[kept] > 0]
+            label = kept.astype(np.uint64) + np.uint64((level << 44) + (turn << 34))
+            keys.append(mix((sums[cuts[kept + 1]] - sums[cuts[kept]]) ^ mix(label)))
+            if parts > FEW_PARTS or len(kept) == parts - spare:
                 break
     return np.concatenate(keys)
 
@@ -221,11 +231,10 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
 
 def _merged(met: DataFrame) -> DataFrame:
-    """Blocks (block, doc_id) merged into the earliest block that any of their documents is in; who shared a block still does."""
+    """Blocks (block, doc_id) moved into the earliest block that any of their documents is in; who shared a block still does."""
     own = checkpointed(met.withColumn("earliest", F.min("block").over(Window.partitionBy("doc_id"))))
-    target = checkpointed(own.groupBy("block").agg(F.min("earliest").alias("target")))
-    moved = own.join(target, (own["block"] == target["block"]) & (own["earliest"] > target["target"])).select("target", "doc_id")
-    return own.select("earliest", "doc_id").union(moved).toDF("block", "doc_id").distinct()
+    target = own.groupBy("block").agg(F.min("earliest").alias("target"))
+    return own.join(target, "block").select(F.col("target").alias("block"), "doc_id").distinct()
 
 
 def _links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
