@@ -238,15 +238,22 @@ def _merged(met: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) found by one signature tree for each group of `members`; rows marked `old` aren't compared with each other."""
+    """Each linked document with the smallest that links reach in its group of `members`, found by a signature tree.
+
+    Rows marked `old` aren't compared with each other.
+    """
     keys = [c for c in members.columns if c not in ("doc_id", "old")]
 
     def joined(group: pa.Table) -> pa.Table:
         sets = list(shingle_sets(group.column("text"), size))
         order = sorted(range(len(sets)), key=lambda k: int(sets[k][0]))
         ids, old = group.column("doc_id").to_numpy()[order], group.column("old").to_numpy()[order]
-        pairs = list(SignatureTree([sets[k] for k in order]).links(percent, old if old.any() else None))
-        return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()), "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
+        least = np.arange(len(ids))  # the row with the smallest doc_id among those linked so far
+        for i, j in SignatureTree([sets[k] for k in order]).links(percent, old if old.any() else None):
+            a, b = least[i], least[j]
+            least[(least == a) | (least == b)] = a if ids[a] < ids[b] else b
+        linked = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[least[linked]], pa.int64())})
 
     return members.join(texts, "doc_id").groupBy(*keys).applyInArrow(joined, "a long, b long")
 
