@@ -56,3 +56,13 @@ def test_ticket_that_leaves_an_emptied_month_is_stored_once(spark, scratch_dir):
                                     "created_at": F.lit(at(2)).cast("timestamp_ntz")}))
     table.merge(change)
     assert [(r.ticket_id, r.created_at) for r in table.read().collect()] == [("T1", at(2))]
+
+
+def test_streams_without_rows_give_no_rows(spark, scratch_dir):
+    for name in ("support_tickets", "survey_responses", "agents"):
+        spark.createDataFrame([], DESK_SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.stream_hourly_volume, jobs.stream_daily_sla, jobs.stream_team_csat):
+        full = job(spark, data_dir("sf0.001"))
+        empty = job(spark, scratch_dir)
+        assert empty.count() == 0
+        assert empty.dtypes == full.dtypes
