@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ticketscope.llm.tables import read
+from ticketscope.llm.tables import bound_batches, read
 
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII; the rest separates them.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32 for b in range(256))
@@ -94,6 +94,7 @@ def benchmark_matches(spark: SparkSession, benchmark: DataFrame, window_words: i
     Items without words match nothing. An item without an id marks its words
     but isn't listed. Null or empty texts have no words.
     """
+    bound_batches(spark)
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {max_benchmark_bytes}")

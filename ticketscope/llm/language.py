@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ticketscope.llm.tables import read
+from ticketscope.llm.tables import bound_batches, read
 from ticketscope.llm.textbytes import chunks
 
 GRAM_BYTES = 4
@@ -102,6 +102,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 5000, least_sh
     in the language that uses it most. Rows without text or language teach
     nothing; without any labelled row there is no language.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").count()
     sample = (labelled.join(F.broadcast(sizes), "lang")

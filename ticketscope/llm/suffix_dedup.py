@@ -25,8 +25,8 @@ from pyspark.sql.functions import arrow_udf
 from ticketscope.llm.tables import checkpointed, read
 from ticketscope.llm.textbytes import chunks, mix, prefix_sums, span_hashes
 
-SEGMENT = 1 << 23
-BLOCK_BYTES = 1 << 20
+SEGMENT = 1 << 19
+BLOCK_BYTES = 1 << 19
 #: Differing stretches with one anchor that a block takes; more are counted window by window.
 GROUP = 500
 

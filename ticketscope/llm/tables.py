@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketscope.sources.catalog import run_folder
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand rows to Python in batches of at most BATCH_BYTES.
+
+    Spark and each Python worker hold whole batches, and with Spark's own
+    bound those of long texts fill much of a small executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder."""
@@ -19,6 +32,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     removes the files once the table is no longer referenced, if
     `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
     """
+    bound_batches(df.sparkSession)
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)

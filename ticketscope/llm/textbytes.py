@@ -2,7 +2,7 @@
 
 Texts arrive as Arrow string columns. They are handled as one byte array per
 chunk of whole texts, so hashing words or byte windows costs a few numpy passes
-instead of a Python step per word. Chunks hold a few megabytes, which bounds a
+instead of a Python step per word. Chunks hold half a megabyte, which bounds a
 worker's memory however many rows an Arrow batch has; only a single longer text
 makes a longer chunk.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -32,13 +32,16 @@ _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2^64."""
+    """The first n powers of the hash base and of its inverse, modulo 2^64; those that only longer texts need aren't kept."""
     global _powers
-    if len(_powers[0]) < n:
+    known = _powers
+    if len(known[0]) < n:
         size = 1 << (n - 1).bit_length()
-        _powers = tuple(np.concatenate([[np.uint64(1)], np.full(size - 1, x, dtype=np.uint64)]).cumprod(dtype=np.uint64)
-                        for x in (_BASE, _INVERSE))
-    return _powers[0][:n], _powers[1][:n]
+        known = tuple(np.concatenate([[np.uint64(1)], np.full(size - 1, x, dtype=np.uint64)]).cumprod(dtype=np.uint64)
+                      for x in (_BASE, _INVERSE))
+        if size <= 2 * CHUNK_BYTES:
+            _powers = known
+    return known[0][:n], known[1][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
