@@ -8,6 +8,7 @@ from ticketscope.sources.catalog import run_folder
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -28,8 +29,9 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Store a table under the session's shared checkpoint folder and go on from the files.
 
-    Later steps don't repeat its work, and lost executors don't lose it. Spark
-    removes the files once the table is no longer referenced, if
+    Later steps don't repeat its work, and lost executors don't lose it. The
+    shuffle files that led to the table go as soon as it is stored. Spark
+    removes the table's files once the table is no longer referenced, if
     `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
     """
     bound_batches(df.sparkSession)
@@ -37,4 +39,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)
                                  or run_folder(df.sparkSession, "checkpoints"))
-    return df.checkpoint()
+    before = df.sparkSession.conf.get(_CLEANUP_SETTING, None)
+    df.sparkSession.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        return df.select("*").checkpoint()  # the setting holds for tables made after it
+    finally:
+        if before is None:
+            df.sparkSession.conf.unset(_CLEANUP_SETTING)
+        else:
+            df.sparkSession.conf.set(_CLEANUP_SETTING, before)
