@@ -13,7 +13,7 @@ import pytest
 
 from ticketscope.llm.chat import ChatTemplate, format_conversations, read_back
 from ticketscope.llm.decontaminate import benchmark_matches, without_benchmark
-from ticketscope.llm.embedding_dedup import embedding_groups
+from ticketscope.llm.embedding_dedup import embedding_groups, similar_pairs
 from ticketscope.llm.html_text import main_text
 from ticketscope.llm.language import known_language, language_of, learn_languages
 from ticketscope.llm.lattice_score import Lattice, text_scores
@@ -208,6 +208,18 @@ def test_similar_embeddings_match_brute_force(spark):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(601, len(vectors)))
 
 
+def test_similar_pairs_meet_in_the_tables_of_many_vectors(spark):
+    rng = np.random.default_rng(6)
+    x, noise = rng.normal(size=(2, 1000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    noise -= (noise * x).sum(axis=1, keepdims=True) * x
+    near = 0.901 * x + (1 - 0.901 ** 2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(np.concatenate([x, near]).tolist())), "id long, embedding array<double>")
+    pairs = [tuple(r) for r in similar_pairs(table, 64, width=(10_000_000).bit_length()).collect()]
+    assert len(pairs) == len(set(pairs)) and set(pairs) <= {(k, k + 1000) for k in range(1000)}
+    assert len(pairs) >= 0.97 * 1000
+
+
 def test_lattice_sums_all_segmentations(spark):
     pieces = [b" ", b"a", b"b", b"ab", b" a", b"ba", b" ab"]
     weights = np.log(np.arange(1, 8) / 28)

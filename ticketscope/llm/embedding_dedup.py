@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation learnt on a sample turns each vector into a balanced binary code.
+Rotations learnt on a sample turn each vector into balanced binary codes.
 Several tables index different bits of the codes; vectors whose bits agree in one
 table but for at most one are candidates, and candidates are compared by the
 cosine of their original vectors. Equal vectors are handled once.
@@ -8,6 +8,8 @@ cosine of their original vectors. Equal vectors are handled once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,9 @@ from ticketscope.llm.components import components
 from ticketscope.llm.tables import checkpointed, read
 
 BITS = 64
+LEAST_TABLES = 10
+#: Share of pairs at the least cosine that may meet in no table.
+MISSED = 0.01
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -39,16 +44,72 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _codes(size: int, mean: np.ndarray, projection: np.ndarray) -> callable:
-    weights = np.uint64(1) << np.arange(projection.shape[1], dtype=np.uint64)
+def partners(x: np.ndarray, cosine: float, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """For unit vectors, two others each at that cosine: one moved at random, one towards another of the vectors."""
+    rng = np.random.default_rng(seed)
+    moved = []
+    for way in (rng.normal(size=x.shape), x[rng.permutation(len(x))]):
+        way = way - (way * x).sum(axis=1, keepdims=True) * x
+        way /= np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-9)
+        moved.append(cosine * x + (1 - cosine ** 2) ** 0.5 * way)
+    return moved[0], moved[1]
 
-    @arrow_udf("long")
-    def code(vectors: pa.Array) -> pa.Array:
-        x = _matrix(vectors, size)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        return pa.array((((x - mean) @ projection >= 0) * weights).sum(axis=1, dtype=np.uint64).view(np.int64))
 
-    return code
+@dataclass
+class Tables:
+    """`count` tables with keys of `width` bits, cut one after the other from the codes of several rotations."""
+
+    mean: np.ndarray
+    projections: list[np.ndarray]
+    width: int
+    count: int
+    #: Differing bits in the first code that hardly any pair at the least cosine exceeds.
+    most: int
+
+    @property
+    def per_code(self) -> int:
+        return self.projections[0].shape[1] // self.width
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        """(rotation, vector): the signs of the rotated unit vectors as bits."""
+        return np.array([_packed(x - self.mean, p) for p in self.projections])
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """(table, vector): each table's bits."""
+        low = np.uint64((1 << self.width) - 1)
+        return np.array([codes[t // self.per_code] >> np.uint64(t % self.per_code * self.width) & low for t in range(self.count)])
+
+
+def _packed(centred: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    return ((centred @ projection >= 0) * (np.uint64(1) << np.arange(projection.shape[1], dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
+def learn_tables(sample: np.ndarray, width: int, least_cosine: float, seed: int = 5) -> Tables:
+    """Tables for unit vectors like the sample's, as many as it takes for pairs at the least cosine to meet.
+
+    The wider the keys, the fewer pairs agree in one table. So tables are added
+    until at most MISSED of the sample's vectors meet a partner at that cosine in none.
+    """
+    tried = sample[:5000]
+    others = partners(tried, least_cosine, seed)
+    mean, first = learn_rotation(sample, seed=seed)
+    bits = first.shape[1]
+    width = min(bits, width)
+    code = _packed(tried - mean, first)
+    differ = max(np.bitwise_count(code ^ _packed(o - mean, first)).mean() for o in others) / bits
+    tables = Tables(mean, [], width, 0, int(np.ceil(bits * differ + 5 * (bits * differ * (1 - differ)) ** 0.5)))
+    apart, rounds = np.ones((2, len(tried)), dtype=bool), 50
+    while tables.count < LEAST_TABLES or apart.mean(axis=1).max() > MISSED:
+        turn, before = len(tables.projections), apart.sum()
+        projection = first if not turn else learn_rotation(sample, rounds, seed + turn)[1]
+        tables.projections.append(projection)
+        own = Tables(mean, [projection], width, bits // width, 0)
+        key = own.keys(own.codes(tried))
+        for left, o in zip(apart, others, strict=True):
+            left &= (np.bitwise_count(key ^ own.keys(own.codes(o))) > 1).all(axis=0)
+        tables.count += own.count
+        rounds = 50 if apart.sum() < before else 0  # few vectors can be fitted by the same rotation again and again
+    return tables
 
 
 def _cosine(size: int) -> callable:
@@ -66,38 +127,47 @@ def usable(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def similar_pairs(vectors: DataFrame, size: int, least_cosine: float = 0.9, tables: int = 10,
+def _coded(size: int, tables: Tables) -> callable:
+    @arrow_udf("code long, keys array<long>")
+    def coded(vectors: pa.Array) -> pa.Array:
+        x = _matrix(vectors, size)
+        codes = tables.codes(x / np.linalg.norm(x, axis=1, keepdims=True))
+        keys = pa.array(tables.keys(codes).T.ravel().view(np.int64))
+        ends = pa.array(np.arange(0, len(keys) + 1, tables.count, dtype=np.int32))
+        return pa.StructArray.from_arrays([pa.array(codes[0].view(np.int64)), pa.ListArray.from_arrays(ends, keys)], ["code", "keys"])
+
+    return coded
+
+
+def similar_pairs(vectors: DataFrame, size: int, least_cosine: float = 0.9, width: int | None = None,
                   sample_rows: int = 20_000, seed: int = 5) -> DataFrame:
     """Pairs (a, b) of different `vectors` (id, embedding), all of `size` components, with at least that cosine.
 
-    The rotation is fitted on about `sample_rows` vectors chosen by a hash;
-    every vector is indexed. A table holds about as many bits as the number of
-    vectors has, so its buckets stay small as the input grows. With ten tables
-    over 98 % of pairs at a cosine of 0.9 meet in one, and nearly all closer ones.
+    The rotations are fitted on about `sample_rows` vectors chosen by a hash;
+    every vector is indexed. Unless `width` is given, a table's keys have about as
+    many bits as the number of vectors has, so its buckets stay small as the input
+    grows, and the number of tables grows with them: about 99 % of pairs at the
+    least cosine meet in one, and nearly all closer ones.
     """
     rows = vectors.count()
+    if rows < 2:
+        return vectors.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * rows < sample_rows * (1 << 20)) if rows > sample_rows else vectors
     x = _matrix(pa.chunked_array(sample.select("embedding").toArrow().column(0)).combine_chunks(), size)
-    mean, projection = learn_rotation(x / np.linalg.norm(x, axis=1, keepdims=True), seed=seed)
-    bits = projection.shape[1]
-    width = min(bits, max(8, rows.bit_length()))
-    rng = np.random.default_rng(seed)
-    signed = lambda bit: int(np.array([1 << int(bit)], dtype=np.uint64).view(np.int64)[0])
-    chosen = [[signed(bit) for bit in rng.choice(bits, width, replace=False)] for _ in range(tables)]
-    masks = [int(np.bitwise_or.reduce(np.array(own, dtype=np.int64))) for own in chosen]
-
-    coded = checkpointed(vectors.select("id", _codes(size, mean, projection)("embedding").alias("code")))
-    entry = lambda t, flip: F.struct(F.lit(t).alias("table"), F.col("code").bitwiseAND(F.lit(masks[t])).bitwiseXOR(F.lit(flip)).alias("key"))
-    index = coded.select("id", "code", F.inline(F.array(*[entry(t, 0) for t in range(tables)])))
-    probes = coded.select(F.col("id").alias("a"), F.col("code").alias("other"),
-                          F.inline(F.array(*[entry(t, flip) for t in range(tables) for flip in (0, *chosen[t])])))
+    tables = learn_tables(x / np.linalg.norm(x, axis=1, keepdims=True), width or max(8, rows.bit_length()), least_cosine, seed)
+
+    coded = checkpointed(vectors.select("id", _coded(size, tables)("embedding").alias("c")).select("id", "c.*"))
+    index = coded.select("id", "code", F.posexplode("keys").alias("table", "key"))
+    flips = np.array([0, *(1 << k for k in range(tables.width))], dtype=np.uint64).view(np.int64).tolist()
+    probes = (index.select(F.col("id").alias("a"), F.col("code").alias("other"), "table", "key", F.explode(F.lit(flips)).alias("flip"))
+              .select("a", "other", "table", F.col("key").bitwiseXOR(F.col("flip")).alias("key")))
     differ = F.col("code").bitwiseXOR(F.col("other"))
-    first = F.coalesce(*[F.when(F.bit_count(differ.bitwiseAND(F.lit(mask))) <= 1, t) for t, mask in enumerate(masks)])
-    # Each bit differs with the chance angle / pi; nearly no pair at the least cosine differs in five deviations more.
-    share = float(np.arccos(least_cosine) / np.pi)
-    most = int(np.ceil(bits * share + 5 * (bits * share * (1 - share)) ** 0.5))
-    met = (probes.join(index, ["table", "key"]).where((F.col("a") < F.col("id")) & (F.bit_count(differ) <= most) & (first == F.col("table")))
-           .select("a", F.col("id").alias("b")))
+    # Pairs that meet in tables of the first code are taken from the first of these; what only others find is made distinct.
+    masks = np.array([((1 << tables.width) - 1) << (t * tables.width) for t in range(tables.per_code)], dtype=np.uint64).view(np.int64)
+    first = F.coalesce(*[F.when(F.bit_count(differ.bitwiseAND(F.lit(int(mask)))) <= 1, t) for t, mask in enumerate(masks)], F.col("table"))
+    met = (probes.join(index, ["table", "key"])
+           .where((F.col("a") < F.col("id")) & (F.bit_count(differ) <= tables.most) & (first == F.col("table")))
+           .select("a", F.col("id").alias("b")).distinct())
     return (met.join(vectors.toDF("a", "left"), "a").join(vectors.toDF("b", "right"), "b")
             .where(_cosine(size)("left", "right") >= least_cosine).select("a", "b"))
 
