@@ -18,7 +18,7 @@ from ticketscope.llm.html_text import main_text
 from ticketscope.llm.language import known_language, language_of, learn_languages
 from ticketscope.llm.lattice_score import Lattice, text_scores
 from ticketscope.llm.mixing import mixed, shard_quotas, source_targets
-from ticketscope.llm.shingle_join import SignatureTree, part_keys, shingle_components
+from ticketscope.llm.shingle_join import SignatureTree, one_of_each_group, part_keys, shingle_components
 from ticketscope.llm.suffix_dedup import suffix_array, with_windows, without_repeats
 from ticketscope.llm.warc import read_archives, with_revisits, write_archives
 
@@ -115,6 +115,14 @@ def test_repeated_passages_match_brute_force(spark, length):
     assert {r.doc_id for r in kept.collect()} >= {0, 1, 2, 3, 4}
 
 
+def test_repeated_rows_keep_their_text_once(spark):
+    text, other = sentences(7, 150), sentences(8, 150)
+    rows = [(1, text), (1, text), (2, other), (3, edited(text, 1, 2)), (4, None), (4, None), (5, "short"), (5, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = without_repeats(one_of_each_group(docs))
+    assert sorted(map(tuple, kept.collect())) == [(1, text), (2, other), (4, None), (5, "short")]
+
+
 def test_benchmark_windows(spark):
     item = "What is the Capital of the large island that lies south of here, and why?"
     text = f"Intro é words. {item.upper().replace(' ', ' - ')} More words follow."

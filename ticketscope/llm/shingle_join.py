@@ -264,6 +264,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies, all columns kept."""
+    """The document with the smallest doc_id of each group of near copies, all columns kept.
+
+    Of rows that share a doc_id one stays.
+    """
     groups = shingle_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = checkpointed(groups.where("doc_id = component_id").groupBy("doc_id").count())
+    once = docs.join(first.where("count = 1").select("doc_id"), "doc_id", "left_semi")
+    repeated = docs.join(first.where("count > 1").select("doc_id"), "doc_id", "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id"]))  # so only the texts of repeated rows are shuffled
