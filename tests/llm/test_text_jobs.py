@@ -188,6 +188,13 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_without_article_element():
+    links = "<ul>" + "<li><a href=x>Link of the list</a></li>" * 4 + "</ul>"
+    finnish = "Kaupungin uusi kirjasto avattiin eilen, ja ensimmäiset kävijät jonottivat ovella jo aamulla."
+    assert main_text(f"{links}<p>{finnish}</p><p>Lyhyt rivi.</p>{links}") == f"{finnish}\n\nLyhyt rivi."
+    assert main_text(f"{links}<p>Open today.</p><p>Closed on Sunday.</p>") == "Open today.\n\nClosed on Sunday."
+
+
 def test_archives_read_back(spark, scratch_dir):
     same = "<p>" + "é" * 80
     rows = [(3, "http://a/ b", same), (1, None, same), (2, "http://c", None), (4, "u", "short"), (5, "v", "short"), (6, "w", "a" * 3000)]

@@ -2,8 +2,8 @@
 
 Elements that never hold the article (menus, footers, forms, adverts, comments)
 go with all they contain. The first pass labels each remaining block by length,
-stop-word density and link density; blocks that stay open, mostly short ones,
-then take the label of the nearest decided block.
+link density and, where links are many, stop-word density; blocks that stay open,
+mostly short ones, then take the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -110,9 +110,11 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str | None, least_length: int = 70, most_linked: float = 0.33, least_stop_words: float = 0.15) -> str:
     """The article's blocks joined by empty lines; "" if there are none.
 
-    On a page with an article or main element, blocks outside it are decided as
-    not wanted, and those inside are at worst open. Open blocks with no decided
-    one around stay.
+    Long blocks with few links are wanted in any language. Blocks with more links
+    aren't, but for sentences full of links, which stop words tell from lists:
+    these stay open while under twice as much is linked. On a page with an article
+    or main element, blocks outside it are decided as not wanted, and those inside
+    are at worst open. Open blocks stay if no block is wanted for certain.
     """
     found = blocks(page or "")
     has_article = any(b.inside for b in found)
@@ -120,15 +122,15 @@ def main_text(page: str | None, least_length: int = 70, most_linked: float = 0.3
     for b in found:
         words = b.text.lower().split()
         dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= least_stop_words * len(words)
+        long = len(b.text) >= least_length
         if has_article and not b.inside:
             labels.append(False)
         elif b.linked > most_linked * len(b.text):
-            labels.append(None if b.inside else False)
-        elif len(b.text) < least_length:
-            labels.append(None)
+            prose = long and dense and b.linked <= 2 * most_linked * len(b.text)
+            labels.append(None if b.inside or prose else False)
         else:
-            labels.append(True if dense else None)
-    decided = [k for k, label in enumerate(labels) if label is not None and found[k].inside == has_article]
+            labels.append(True if long else None)
+    decided = [k for k, label in enumerate(labels) if label is not None and found[k].inside == has_article] if True in labels else []
     kept, after = [], 0
     for k, b in enumerate(found):
         while after < len(decided) and decided[after] < k:
