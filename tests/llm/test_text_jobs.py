@@ -195,6 +195,18 @@ def test_main_text_without_article_element():
     assert main_text(f"{links}<p>Open today.</p><p>Closed on Sunday.</p>") == "Open today.\n\nClosed on Sunday."
 
 
+def test_main_text_in_elements_with_layout_names():
+    text = "The council has voted for the new bridge, and work on it is to begin in the spring."
+    for names in ("has-sidebar", "no-sidebar", "post comments-open", "with-banner", "left-sidebar", "tag-ads"):
+        assert main_text(f'<div class="{names}"><div class=menu>Menu</div><article><p>{text}</article></div>') == text
+        assert main_text(f'<div class=menu>Menu</div><article class="{names}"><p>{text}</article>') == text
+    for names in ("has-sidebar", "comments-open"):
+        assert main_text(f'<div class="{names}"><p>{text}</div>') == text
+    comments = f"<div class=comments><article class=comment-body><p>{text}</article></div><div class=related><article><p>{text}</article></div>"
+    assert main_text(f"<article><p>{text}</article>{comments}") == text
+    assert main_text(f"<p>{text}</p>{comments.partition('<div class=related>')[0]}") == text
+
+
 def test_archives_read_back(spark, scratch_dir):
     same = "<p>" + "é" * 80
     rows = [(3, "http://a/ b", same), (1, None, same), (2, "http://c", None), (4, "u", "short"), (5, "v", "short"), (6, "w", "a" * 3000)]

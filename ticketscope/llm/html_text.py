@@ -40,6 +40,11 @@ MARKED = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner
 |side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommended
 |newsletter|subscri\w*|signup|login|search|pagination|pager|complementary|contentinfo)(?=$|[\s_-])""", re.X | re.I)
 
+#: Names that say how a page is laid out or filed, not what the element holds.
+STATE = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without|category|tag)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled|on|off))(?=\s|$)", re.I)
+#: Words that mark an article element as a reader's comment.
+COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies)|respond)(?=$|[\s_-])", re.I)
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>
 |<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.X | re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -55,11 +60,21 @@ class Block:
     inside: bool
 
 
+def _names(attributes: str) -> str:
+    """An element's classes, id and role without those of STATE."""
+    return STATE.sub("", " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes))) if attributes else ""
+
+
 def blocks(page: str) -> list[Block]:
-    """The page's text blocks outside dropped elements, in order."""
+    """The page's text blocks outside dropped elements, in order.
+
+    Names don't drop the page's first article element, nor what holds it;
+    comments don't count as articles.
+    """
     out: list[Block] = []
     parts: list[tuple[str, bool]] = []
     skipped, depth, link, articles, at = "", 0, False, 0, 0
+    by_name, seen, holders = -1, False, set()  # token that began an element dropped by name; whether an article came or main ended; tokens that hold it
 
     def close() -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
@@ -68,7 +83,9 @@ def blocks(page: str) -> list[Block]:
             out.append(Block(text, linked, articles > 0))
         parts.clear()
 
-    for m in _TOKEN.finditer(page):
+    tokens, k = list(_TOKEN.finditer(page)), -1
+    while (k := k + 1) < len(tokens):
+        m = tokens[k]
         if not skipped and m.start() > at:
             parts.append((page[at:m.start()], link))
         at = m.end()
@@ -76,6 +93,10 @@ def blocks(page: str) -> list[Block]:
             continue
         tag, ends = m[3].lower(), bool(m[2])
         if skipped:
+            if by_name >= 0 and not seen and not ends and tag in ("article", "main") and not COMMENT.search(_names(m[4])):
+                holders.add(by_name)
+                k, skipped, at = by_name - 1, "", tokens[by_name].start()
+                continue
             if tag == skipped:
                 depth += -1 if ends else 1
             elif skipped in OPEN_ENDED and tag in BLOCKS:
@@ -93,14 +114,16 @@ def blocks(page: str) -> list[Block]:
         elif tag == "a":
             link = not ends
         if not ends and tag not in VOID:
-            names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(m[4])) if m[4] else ""
-            if tag in DROPPED or tag == "header" and not articles or tag not in ("html", "body", "main") and (
-                    names and MARKED.search(names) or m[4] and _HIDDEN.search(m[4])):
+            names = _names(m[4])
+            first = k in holders or tag == "article" and not seen and not COMMENT.search(names)
+            always = tag in DROPPED or tag == "header" and not articles or tag not in ("html", "body", "main") and m[4] and _HIDDEN.search(m[4])
+            if always or tag not in ("html", "body", "main") and not first and names and MARKED.search(names):
                 if not m[4].endswith("/"):
-                    skipped, depth = tag, 1
+                    skipped, depth, by_name = tag, 1, -1 if always else k
                 continue
         if tag in ("article", "main"):
             articles = max(0, articles + (-1 if ends else 1))
+            seen = seen or tag == "article" or ends
     if not skipped:
         parts.append((page[at:], link))
         close()
