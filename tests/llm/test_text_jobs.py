@@ -207,6 +207,12 @@ def test_main_text_in_elements_with_layout_names():
     assert main_text(f"<p>{text}</p>{comments.partition('<div class=related>')[0]}") == text
 
 
+def test_main_text_leaves_out_lists_of_links_in_main():
+    text = "The council has voted for the new bridge, and work on it is to begin in the spring."
+    links = "<h3>Elsewhere</h3><ul>" + "<li><a href=x>Another page</a></li>" * 4 + "</ul>"
+    assert main_text(f"<main><h1><a href=x>A bridge</a></h1><p>{text}</p><p>{text}</p>{links}</main>") == f"A bridge\n\n{text}\n\n{text}"
+
+
 def test_archives_read_back(spark, scratch_dir):
     same = "<p>" + "é" * 80
     rows = [(3, "http://a/ b", same), (1, None, same), (2, "http://c", None), (4, "u", "short"), (5, "v", "short"), (6, "w", "a" * 3000)]

@@ -53,11 +53,12 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 
 @dataclass
 class Block:
-    """text: with single spaces; linked: characters inside links; inside: whether an article or main element holds it."""
+    """text: with single spaces; linked: characters inside links; inside: whether an article or main element holds it; heading: h1 to h6."""
 
     text: str
     linked: int
     inside: bool
+    heading: bool = False
 
 
 def _names(attributes: str) -> str:
@@ -76,11 +77,11 @@ def blocks(page: str) -> list[Block]:
     skipped, depth, link, articles, at = "", 0, False, 0, 0
     by_name, seen, holders = -1, False, set()  # token that began an element dropped by name; whether an article came or main ended; tokens that hold it
 
-    def close() -> None:
+    def close(heading: bool = False) -> None:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = len(" ".join(html.unescape("".join(t for t, own in parts if own)).split()))
-            out.append(Block(text, linked, articles > 0))
+            out.append(Block(text, linked, articles > 0, heading))
         parts.clear()
 
     tokens, k = list(_TOKEN.finditer(page)), -1
@@ -107,7 +108,7 @@ def blocks(page: str) -> list[Block]:
             if ends:
                 continue
         if tag in BLOCKS:
-            close()
+            close(ends and tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
             link = False
         elif tag == "br":
             parts.append((" ", link))
@@ -136,13 +137,16 @@ def main_text(page: str | None, least_length: int = 70, most_linked: float = 0.3
     Long blocks with few links are wanted in any language. Blocks with more links
     aren't, but for sentences full of links, which stop words tell from lists:
     these stay open while under twice as much is linked. On a page with an article
-    or main element, blocks outside it are decided as not wanted, and those inside
-    are at worst open. Open blocks stay if no block is wanted for certain.
+    or main element, blocks outside it are decided as not wanted; inside, a single
+    block of links, such as a linked heading, stays open too. There an open heading
+    follows the next decided block, and other open blocks stay next to a wanted one.
+    Open blocks stay if no block is wanted for certain.
     """
     found = blocks(page or "")
     has_article = any(b.inside for b in found)
     labels: list[bool | None] = []
-    for b in found:
+    links = [b.inside and b.linked > most_linked * len(b.text) for b in found]
+    for k, b in enumerate(found):
         words = b.text.lower().split()
         dense = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= least_stop_words * len(words)
         long = len(b.text) >= least_length
@@ -150,7 +154,8 @@ def main_text(page: str | None, least_length: int = 70, most_linked: float = 0.3
             labels.append(False)
         elif b.linked > most_linked * len(b.text):
             prose = long and dense and b.linked <= 2 * most_linked * len(b.text)
-            labels.append(None if b.inside or prose else False)
+            single = b.inside and not any(links[max(0, k - 1):k] + links[k + 1:k + 2])
+            labels.append(None if single or prose else False)
         else:
             labels.append(True if long else None)
     decided = [k for k, label in enumerate(labels) if label is not None and found[k].inside == has_article] if True in labels else []
@@ -161,7 +166,10 @@ def main_text(page: str | None, least_length: int = 70, most_linked: float = 0.3
         label = labels[k]
         if label is None:
             near = [decided[j] for j in (after - 1, after) if 0 <= j < len(decided)]
-            label = max(((-abs(j - k), labels[j]) for j in near), default=(0, True))[1]
+            if b.inside:
+                label = not near or (labels[near[-1]] if b.heading else any(labels[j] for j in near))
+            else:
+                label = max(((-abs(j - k), labels[j]) for j in near), default=(0, True))[1]
         if label:
             kept.append(b.text)
     return "\n\n".join(kept)
