@@ -18,7 +18,7 @@ from ticketscope.llm.html_text import main_text
 from ticketscope.llm.language import known_language, language_of, learn_languages
 from ticketscope.llm.lattice_score import Lattice, text_scores
 from ticketscope.llm.mixing import mixed, shard_quotas, source_targets
-from ticketscope.llm.shingle_join import SignatureTree, one_of_each_group, part_keys, shingle_components
+from ticketscope.llm.shingle_join import SignatureTree, _sharing, one_of_each_group, part_keys, shingle_components
 from ticketscope.llm.suffix_dedup import suffix_array, with_windows, without_repeats
 from ticketscope.llm.warc import read_archives, with_revisits, write_archives
 
@@ -76,6 +76,12 @@ def test_linked_sets_share_a_part():
                 assert len(np.intersect1d(part_keys(a, 85), part_keys(b, 85)))
 
 
+def test_common_parts_are_joined_without_a_window(spark):
+    met = _sharing(spark.createDataFrame([(1, 5), (1, 3), (1, 3), (2, 4), (3, 7), (3, 7)], "part long, doc_id long"))
+    assert "Window" not in met._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in met.collect()} == {(3, 3), (3, 5)}
+
+
 def test_signature_tree_connects_what_links_connect():
     rng = np.random.default_rng(3)
     core = rng.integers(0, 1 << 63, 100, dtype=np.uint64)

@@ -187,10 +187,7 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                                                       "doc_id": np.repeat([i for i, _ in found], [len(x) for _, x in found])})
                     found, n = [], 0
 
-    same_part = Window.partitionBy("part")
-    met = (docs.mapInArrow(keyed, "part long, doc_id long")
-           .select("doc_id", F.min("doc_id").over(same_part).alias("block"), F.max("doc_id").over(same_part).alias("last"))
-           .where("block < last").select("block", "doc_id").distinct())
+    met = _sharing(docs.mapInArrow(keyed, "part long, doc_id long"))
     first_copy = sets.join(different.select("set_a", "set_b", F.col("doc_id").alias("one")), ["set_a", "set_b"]).select("doc_id", "one")
     blocks = (_merged(met).join(first_copy, "doc_id").select("block", F.col("one").alias("doc_id"))
               .join(first_copy.toDF("block", "one"), "block")
@@ -230,6 +227,16 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def _sharing(parts: DataFrame) -> DataFrame:
+    """Blocks (block, doc_id) of the documents that have one of `parts` (part, doc_id) in common, named after the smallest.
+
+    Parts are counted first and joined back, so the rows of a very common one can be split between tasks.
+    """
+    shared = (parts.groupBy("part").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
+              .where("block < last").select("part", "block"))
+    return parts.join(shared, "part").select("block", "doc_id").distinct()
+
+
 def _merged(met: DataFrame) -> DataFrame:
     """Blocks (block, doc_id) moved into the earliest block that any of their documents is in; who shared a block still does."""
     own = checkpointed(met.withColumn("earliest", F.min("block").over(Window.partitionBy("doc_id"))))
