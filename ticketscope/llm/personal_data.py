@@ -13,6 +13,7 @@ import pickle
 import random
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -170,8 +171,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
     kind = (tag - 1) // 2
     new = np.ones(len(tag), dtype=bool)
     new[1:] = (tag[1:] % 2 == 1) | (kind[1:] != kind[:-1]) | (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1)
-    first = np.flatnonzero(new)
-    for a, b in zip(first, np.append(first[1:], len(tag)), strict=True):
+    edges = np.append(np.flatnonzero(new), len(tag))
+    for a, b in pairwise(edges):
         own, start, stop = texts[text[a]], int(place[a]), int(place[b - 1]) + 1
         start, stop = start + len(own[start:stop]) - len(own[start:stop].lstrip()), start + len(own[start:stop].rstrip())
         if _plausible(own[start:stop], KINDS[kind[a]]):
