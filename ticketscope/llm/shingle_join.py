@@ -230,11 +230,15 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 def _sharing(parts: DataFrame) -> DataFrame:
     """Blocks (block, doc_id) of the documents that have one of `parts` (part, doc_id) in common, named after the smallest.
 
-    Parts are counted first and joined back, so the rows of a very common one can be split between tasks.
+    Nearly all parts occur once. They are dropped first, by a count that needs no doc_id, and the shuffle
+    files of that count go before `parts` is shuffled again. Blocks are then named by an aggregation and
+    joined back, so the rows of a very common part can be split between tasks.
     """
-    shared = (parts.groupBy("part").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
+    repeated = checkpointed(parts.groupBy("part").count().where("count > 1").select("part"))
+    rows = checkpointed(parts.join(repeated, "part"))
+    shared = (rows.groupBy("part").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
               .where("block < last").select("part", "block"))
-    return parts.join(shared, "part").select("block", "doc_id").distinct()
+    return rows.join(shared, "part").select("block", "doc_id").distinct()
 
 
 def _merged(met: DataFrame) -> DataFrame:

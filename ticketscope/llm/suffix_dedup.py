@@ -248,9 +248,10 @@ def repeats_report(spark: SparkSession, folder: str, length: int = 400) -> DataF
     return docs.select("doc_id", measured("text", windows).alias("m")).select("doc_id", "m.*")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """`docs` with every repeated passage of at least `length` bytes cut from its text, all columns kept.
 
+    Fifty words take 200 bytes or more in nearly all writing, so repeated passages of that many words go.
     A character that a cut splits goes. Documents of which nothing but white
     space stays are left out; those that had no text before stay as they are.
     """
