@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("agents", "members", "support_tickets", "survey_responses", "ticket_updates")
+TABLES = ("agents", "members", "support_tickets", "survey_responses", "ticket_updates",
+          "update_deliveries", "ticket_events")
 
 _DUCK_TYPES = {
     "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",

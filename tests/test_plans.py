@@ -23,7 +23,7 @@ READ_ONLY = [
     "approx_resolution_quantiles", "approx_distinct_members_per_agent", "data_quality_summary",
     "orphan_references", "duplicate_surveys", "status_mismatch", "sample_tickets",
     "ticket_state_history", "agent_reassignments", "reopen_rate", "first_contact_resolution",
-    "merged_team_sla", "late_changes",
+    "merged_team_sla", "late_changes", "sla_by_agent_load", "contact_episodes",
 ]
 
 

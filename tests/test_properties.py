@@ -62,19 +62,21 @@ def test_approx_distinct_members(spark, folder):
         assert abs(est - d) <= (2 if d < 40 else 0.05 * d)
 
 
-def test_late_changes_against_brute_force(spark):
-    path = data_dir("sf0.01")
-    got = {(r.change_id, r.arrival_row) for r in jobs.late_changes(spark, path).collect()}
-    feed = pq.read_table(os.path.join(path, "ticket_updates.parquet")).to_pandas()
-    want = set()
-    newest: dict[str, tuple] = {}
-    for i, row in enumerate(feed.itertuples(index=False)):
-        key = (row.changed_at, row.change_id)
-        seen = newest.get(row.ticket_id)
-        if seen is not None and seen > key:
-            want.add((row.change_id, i))
-        newest[row.ticket_id] = key if seen is None else max(seen, key)
-    assert got == want
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_changes_against_brute_force(spark, folder):
+    path = data_dir(folder)
+    got = {(r.delivery_id, r.redelivery) for r in jobs.late_changes(spark, path).collect()}
+    changes = {r.change_id: r for r in read_table(spark, path, "ticket_updates").collect()}
+    want, newest, seen = set(), {}, set()
+    for d in sorted(read_table(spark, path, "update_deliveries").collect(), key=lambda d: (d.delivered_at, d.delivery_id)):
+        if d.change_id in changes:
+            change = changes[d.change_id]
+            key = (change.changed_at, change.change_id)
+            if newest.get(change.ticket_id, key) > key:
+                want.add((d.delivery_id, d.change_id in seen))
+            newest[change.ticket_id] = max(newest.get(change.ticket_id, key), key)
+            seen.add(d.change_id)
+    assert got == want and got
 
 
 def test_ingest_tickets_law(spark):
@@ -163,15 +165,6 @@ def test_reapplying_feed_changes_nothing(spark):
     assert sorted(map(tuple, table.read().collect()), key=str) == first
 
 
-
-def test_late_changes_small_blocks_agree(spark):
-    from ticketscope.operators.changefeed import arrival_order, late_changes
-    raw = spark.read.parquet(data_dir("sf0.01") + "/ticket_updates.parquet")
-    fine = {tuple(r) for r in late_changes(arrival_order(raw), block_rows=37).collect()}
-    coarse = {tuple(r) for r in late_changes(arrival_order(raw)).collect()}
-    assert fine == coarse and fine
-
-
 def test_history_intervals_chain(spark):
     from ticketscope.operators.changefeed import state_history
     feed = read_table(spark, data_dir("odd"), "ticket_updates")

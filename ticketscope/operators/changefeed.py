@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ticketscope.functions.columns import folded
+from ticketscope.functions.columns import folded, resolution_minutes
+from ticketscope.operators.sequences import over_earlier
 from ticketscope.sources.schemas import TICKET_COLUMNS
 
 STATE_FIELDS = ["created_at", "closed_at", "channel", "agent_id", "member_id", "priority", "status"]
@@ -85,8 +86,9 @@ def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -
 
     The previous value comes from the same (ticket, hour) or, for an hour's
     first change, from the last change of the ticket's previous hour with changes,
-    or for the ticket's first change from its snapshot row (if `tickets` is
-    given and holds the ticket).
+    or for the ticket's first change from its snapshot row, if `tickets` is
+    given, holds the ticket and wasn't taken after that change (its ticket
+    was still open, or closed by then).
     `_has_before` tells whether there was a previous value at all, and
     `_feed_before_at` when the previous change in the feed was made. Windows
     never span more than one ticket-hour, or one row per ticket-hour.
@@ -102,8 +104,10 @@ def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -
     steps = ch.join(slots, ["ticket_id", "_slot"], "left")
     if tickets is not None:
         # ticket_id is unique in the snapshot, so this join adds no rows.
-        snap = tickets.select("ticket_id", F.struct(F.col(column).alias("v")).alias("_snap"))
+        snap = tickets.select("ticket_id", F.struct(F.col(column).alias("v"), "closed_at").alias("_snap"))
         steps = steps.join(snap, "ticket_id", "left")
+        taken_before = F.col("_snap.closed_at").isNull() | (F.col("_snap.closed_at") <= F.col("changed_at"))
+        steps = steps.withColumn("_snap", F.when(taken_before, F.col("_snap")))
     else:
         steps = steps.withColumn("_snap", F.lit(None).cast(f"struct<v:{ch.schema[column].dataType.simpleString()}>"))
     # Chosen by which earlier row exists, not by value: a previous value may itself be NULL.
@@ -120,18 +124,19 @@ def _with_previous(tickets: DataFrame | None, updates: DataFrame, column: str) -
 
 
 def agent_reassignments(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """How often each changed ticket passed between agents: snapshot agent, then each change's.
+    """How often each changed ticket passed between agents.
 
-    Counting is an aggregation per ticket over the changes and their previous agent.
+    The sequence is the snapshot's agent, if the snapshot was taken before the
+    first change, then each change's agent.
     """
     steps = _with_previous(tickets, updates, "agent_id")
     moved = F.col("_has_before") & ~F.col("agent_id").eqNullSafe(F.col("_before"))
     order = F.struct("changed_at", "change_id", "agent_id")
+    starts_with = F.when(F.col("_snap").isNotNull(), F.col("_snap.v")).otherwise(F.col("agent_id"))
     return steps.groupBy("ticket_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(moved).alias("reassignments"),
-        F.when(F.max(F.col("_snap").isNotNull().cast("int")) == 1, F.first(F.col("_snap.v"), True))
-        .otherwise(F.min(order).agent_id).alias("first_agent"),
+        F.min(F.struct("changed_at", "change_id", starts_with.alias("agent_id"))).agent_id.alias("first_agent"),
         F.max(order).agent_id.alias("last_agent"))
 
 
@@ -156,48 +161,22 @@ def reopened_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
                                           F.max(order).agent_id.alias("agent_id"))
 
 
-def arrival_order(updates: DataFrame) -> DataFrame:
-    """Add `arrival`, the order rows were delivered: file time, file path, row in file."""
-    md = F.col("_metadata")
-    return updates.withColumn("arrival", F.struct(md.file_modification_time.alias("file_time"),
-                                                  md.file_path.alias("file"), md.row_index.alias("row")))
+def late_changes(updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries that came after a newer change of the same ticket had arrived, with their delay.
 
-
-def late_changes(updates_with_arrival: DataFrame, block_rows: int = 1 << 16) -> DataFrame:
-    """Feed rows delivered after a newer change of the same ticket had already arrived.
-
-    `newest_change_id` and `newest_changed_at` name the newest change of the
-    ticket delivered before the row; `delay_minutes` is how far the row's
-    change lies behind it; `redelivery` tells a repeat of an already
-    delivered change from a first delivery. Arrival is cut into blocks of
-    `block_rows` rows: the newest change delivered in earlier blocks comes
-    from one summary row per (ticket, block), the rest from a window inside
-    the block, so no task holds all rows of one ticket.
+    Of two changes of a ticket the newer has the later changed_at, or else the greater
+    change_id. Deliveries are ordered by delivered_at, then delivery_id; those of
+    unknown changes are left out. `redelivery` is false for a change's first delivery.
     """
-    key = F.struct("changed_at", "change_id")
-    u = (updates_with_arrival
-         .withColumn("_block", F.struct(F.col("arrival.file_time"), F.col("arrival.file"),
-                                        F.floor(F.col("arrival.row") / block_rows).alias("b")))
-         .withColumn("_key", key))
-    in_block = Window.partitionBy("ticket_id", "_block").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    u = u.withColumn("_within", F.max("_key").over(in_block))
-    blocks = u.groupBy("ticket_id", "_block").agg(F.max("_key").alias("_bmax"))
-    earlier = Window.partitionBy("ticket_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("ticket_id", "_block", F.max("_bmax").over(earlier).alias("_carried"))
-    first_seen = u.groupBy("change_id").agg(F.min("arrival").alias("_first_arrival"))
-    flagged = (u.join(blocks, ["ticket_id", "_block"], "left")
-               .withColumn("_newest", F.greatest("_within", "_carried"))
-               .where(F.col("_newest") > F.col("_key"))
-               .join(first_seen, "change_id", "left"))
-    return flagged.select(
-        "ticket_id", "change_id", "changed_at", "status",
-        F.element_at(F.split(F.col("arrival.file"), "/"), -1).alias("arrival_file"),
-        F.col("arrival.row").alias("arrival_row"),
-        F.col("_newest.change_id").alias("newest_change_id"),
-        F.col("_newest.changed_at").alias("newest_changed_at"),
-        ((F.unix_timestamp(F.col("_newest.changed_at")) - F.unix_timestamp("changed_at")) / F.lit(60))
-        .alias("delay_minutes"),
-        (F.col("arrival") > F.col("_first_arrival")).alias("redelivery"))
+    changes = updates.select("change_id", "ticket_id", "changed_at").dropDuplicates(["change_id"])
+    first = deliveries.groupBy("change_id").agg(F.min(F.struct("delivered_at", "delivery_id")).alias("_first"))
+    came = deliveries.select("delivery_id", "change_id", "delivered_at").join(changes, "change_id").join(first, "change_id")
+    change = F.struct("changed_at", "change_id")
+    return (over_earlier(came, "ticket_id", "delivered_at", ["delivery_id"], change, "_newest")
+            .where(F.col("_newest") > change)
+            .select("delivery_id", "change_id", "ticket_id", "changed_at", "delivered_at",
+                    resolution_minutes("changed_at", "delivered_at").alias("delay_min"),
+                    (F.col("_first.delivery_id") != F.col("delivery_id")).alias("redelivery")))
 
 
 def _order_key(changed_at: Column, change_id: Column) -> Column:

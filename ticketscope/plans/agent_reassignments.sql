@@ -1,7 +1,10 @@
+-- The snapshot's agent comes first where the snapshot was taken before the first change.
 WITH ch AS (SELECT DISTINCT ticket_id, changed_at, change_id, agent_id FROM ticket_updates),
+begins AS (SELECT ticket_id, min(changed_at) AS first_at FROM ch GROUP BY ticket_id),
 seq AS (
-  SELECT ticket_id, 0 AS ord, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id, agent_id
-  FROM support_tickets WHERE ticket_id IN (SELECT ticket_id FROM ch)
+  SELECT t.ticket_id, 0 AS ord, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id, t.agent_id
+  FROM support_tickets t JOIN begins b ON t.ticket_id = b.ticket_id
+  WHERE t.closed_at IS NULL OR t.closed_at <= b.first_at
   UNION ALL
   SELECT ticket_id, 1, changed_at, change_id, agent_id FROM ch
 ),

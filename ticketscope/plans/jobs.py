@@ -8,11 +8,13 @@ purpose is to write (saving, exporting, merging, streaming).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope.operators import changefeed, effects, enrich, models, quality
-from ticketscope.plans import refresh, reports, ticket_reports
+from ticketscope.plans import deidentify, extract, refresh, reports, ticket_reports, workload
 from ticketscope.sources import catalog, export
 from ticketscope.sources.desk import read_desk, read_table
 from ticketscope.sources.schemas import TICKET_COLUMNS
@@ -220,6 +222,17 @@ def repeat_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_reports.repeat_contacts(read_table(spark, folder, "support_tickets"))
 
 
+def sla_by_agent_load(spark: SparkSession, folder: str) -> DataFrame:
+    """SLA share and mean resolution by the number of tickets the agent already had open."""
+    return workload.sla_by_agent_load(_resolved(spark, folder))
+
+
+def contact_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive tickets of a member at most seven days apart, as one episode each."""
+    return workload.contact_episodes(read_table(spark, folder, "support_tickets"),
+                                     read_table(spark, folder, "survey_responses"))
+
+
 def comment_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tidied survey comments by frequency with mean rating."""
     return ticket_reports.comment_phrase_counts(read_table(spark, folder, "survey_responses"))
@@ -362,9 +375,8 @@ def merged_team_sla(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows delivered after a newer change of the same ticket."""
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/ticket_updates.parquet")
-    return changefeed.late_changes(changefeed.arrival_order(raw))
+    """Deliveries of the feed that came after a newer change of the same ticket."""
+    return changefeed.late_changes(read_table(spark, folder, "ticket_updates"), read_table(spark, folder, "update_deliveries"))
 
 
 # Publishing.
@@ -391,6 +403,23 @@ def report_views(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.query_views(spark, "SELECT * FROM agent_weekly_summary")
 
 
+def dashboard_extract(spark: SparkSession, folder: str, database: str = "support_desk") -> DataFrame:
+    """The additive measures behind the dashboard, saved as `dashboard_extract` and read back."""
+    return spark.table(catalog.save_table(extract.dashboard_extract(_facts(spark, folder)), database, "dashboard_extract"))
+
+
+def deidentified_export(spark: SparkSession, folder: str, out: str | None = None, secret: str | None = None,
+                        k: int = 10) -> DataFrame:
+    """Write the wide table without identifying data as CSV files and return them read back.
+
+    Keys repeat between exports only under the same `secret`; without one, each export draws its own.
+    """
+    shared = deidentify.deidentified(_facts(spark, folder), secret or secrets.token_hex(32), k)
+    path = out or catalog.run_folder(spark, "deidentified")
+    export.write_csv(shared, path, one_file=False)
+    return export.read_csv(spark, path, shared.schema)
+
+
 # Streaming. Each job streams the folder's Parquet files (and any later files
 # whose names start the same way) to the end of what has arrived, keeping
 # progress and results under `root` (default: a fresh folder under the

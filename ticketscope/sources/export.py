@@ -24,9 +24,9 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write df as one CSV file with a header into `path`, replacing earlier contents."""
-    df.coalesce(1).write.mode("overwrite").options(**_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Write df as CSV with a header into `path`, replacing earlier contents; large tables need several files."""
+    (df.coalesce(1) if one_file else df).write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -33,6 +33,10 @@ UPDATES = _schema(
     ("closed_at", TS), ("channel", S), ("agent_id", S), ("member_id", S), ("priority", S),
 )
 
+DELIVERIES = _schema(("delivery_id", L), ("change_id", L), ("delivered_at", TS))
+
+EVENTS = _schema(("event_id", L), ("ticket_id", S), ("event", S), ("occurred_at", TS), ("agent_id", S))
+
 # Table name -> declared schema.
 DESK_SCHEMAS: dict[str, T.StructType] = {
     "agents": AGENTS,
@@ -40,6 +44,8 @@ DESK_SCHEMAS: dict[str, T.StructType] = {
     "support_tickets": TICKETS,
     "survey_responses": SURVEYS,
     "ticket_updates": UPDATES,
+    "update_deliveries": DELIVERIES,
+    "ticket_events": EVENTS,
 }
 
 # Columns a job cannot run without. Older survey exports lack submitted_at,
@@ -52,6 +58,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "survey_responses": ("ticket_id", "member_id", "csat_rating", "comments"),
     "ticket_updates": ("change_id", "ticket_id", "changed_at", "status", "created_at", "closed_at",
                        "channel", "agent_id", "member_id", "priority"),
+    "update_deliveries": ("delivery_id", "change_id", "delivered_at"),
+    "ticket_events": ("event_id", "ticket_id", "event", "occurred_at", "agent_id"),
 }
 
 TICKET_COLUMNS = [f.name for f in TICKETS.fields]
