@@ -18,7 +18,7 @@ from ticketscope.plans import deidentify, extract, refresh, reports, ticket_repo
 from ticketscope.sources import catalog, export
 from ticketscope.sources.desk import read_desk, read_table
 from ticketscope.sources.schemas import TICKET_COLUMNS
-from ticketscope.streaming import aggregates, incremental, upsert
+from ticketscope.streaming import aggregates, alerts, incremental, upsert
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,6 +476,13 @@ def stream_team_csat(spark: SparkSession, folder: str, root: str | None = None)
     return aggregates.team_csat(sink)
 
 
+def sla_breach_alerts_stream(spark: SparkSession, folder: str, root: str | None = None, target_min: int = 60) -> DataFrame:
+    """Alerts on tickets still open `target_min` minutes after their opening, from the streamed event log."""
+    log = alerts.BreachAlerts(spark, _root(spark, root, "breach_alerts"), target_min)
+    aggregates.run_to_end(log.start(aggregates.stream_table(spark, _source(folder, "ticket_events"), "ticket_events")))
+    return log.read()
+
+
 def incremental_dashboard_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring the incrementally kept wide table up to date with arrived tickets and responses."""
     r = _root(spark, root, "incremental_dashboard")
