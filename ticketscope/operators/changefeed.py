@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from ticketscope.functions.columns import folded, resolution_minutes
 from ticketscope.operators.sequences import over_earlier
-from ticketscope.sources.schemas import TICKET_COLUMNS
+from ticketscope.sources.schemas import TICKET_COLUMNS, TICKETS
+from ticketscope.sources.versions import VersionedTable
 
 STATE_FIELDS = ["created_at", "closed_at", "channel", "agent_id", "member_id", "priority", "status"]
 CURRENT_COLUMNS = [*TICKET_COLUMNS, "last_change_id"]
@@ -183,21 +184,25 @@ def _order_key(changed_at: Column, change_id: Column) -> Column:
     return F.struct(changed_at.alias("t"), change_id.alias("i"))
 
 
+_STORED = T.StructType([*TICKETS.fields, T.StructField("last_change_id", T.LongType()), T.StructField("last_changed_at", T.TimestampNTZType()),
+                        T.StructField("created_month", T.StringType())])
+
+
 class TicketStateTable:
-    """Current-state ticket table kept as Parquet partitioned by creation month.
+    """Current-state ticket table, kept in complete versions and cut by creation month.
 
-    `merge` rewrites only the months touched by a batch of changes (dynamic
-    partition overwrite), so applying a feed never rewrites the whole table.
-    A change older than the stored state never overwrites it and a repeat of
-    an applied change has no effect, so a batch can be applied any number
-    of times, in any order, with the same result.
+    `merge` writes only the months touched by a batch of changes, and the
+    new version counts once all of it is stored. A change older than the stored
+    state never overwrites it and a repeat of an applied change has no effect,
+    so a batch can be applied any number of times, in any order, and after a
+    stop at any point, with the same result.
     """
 
     PART = "created_month"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path, _STORED, self.PART)
 
     @staticmethod
     def _month(c: str = "created_at") -> Column:
@@ -205,26 +210,17 @@ class TicketStateTable:
 
     def initialize(self, snapshot: DataFrame) -> None:
         """Replace the table with a snapshot of tickets (no changes applied yet)."""
-        rows = snapshot.select(*TICKET_COLUMNS,
-                               F.lit(None).cast("long").alias("last_change_id"),
-                               F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-                               self._month().alias(self.PART))
-        (rows.repartitionByRange(self.PART, "ticket_id").sortWithinPartitions("ticket_id")
-         .write.mode("overwrite").partitionBy(self.PART).parquet(self.path))
+        self.table.write(snapshot.select(*TICKET_COLUMNS, F.lit(None).cast("long").alias("last_change_id"),
+                                         F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
+                                         self._month().alias(self.PART)), "ticket_id")
 
     def exists(self) -> bool:
         """Whether the table has been initialized."""
-        try:
-            self.spark.read.parquet(self.path)
-            return True
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
+        return self.table.version() is not None
 
     def read(self) -> DataFrame:
         """The stored rows, with internal columns dropped."""
-        return self.spark.read.parquet(self.path).select(*CURRENT_COLUMNS)
+        return self.table.read().select(*CURRENT_COLUMNS)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of feed rows to the stored table.
@@ -238,9 +234,7 @@ class TicketStateTable:
             low, high = latest.agg(F.min("ticket_id"), F.max("ticket_id")).first()
             if low is None:
                 return
-            stored = self.spark.read.parquet(self.path)
-            ids = latest.select("ticket_id")
-            hit = stored.where(F.col("ticket_id").between(low, high)).join(ids, "ticket_id", "left_semi")
+            hit = self.table.read().where(F.col("ticket_id").between(low, high)).join(latest.select("ticket_id"), "ticket_id", "left_semi")
             both = hit.alias("s").join(latest.alias("l"), "ticket_id", "full_outer")
             newer = (F.col("s.ticket_id").isNull()
                      | F.col("s.last_change_id").isNull()
@@ -251,23 +245,15 @@ class TicketStateTable:
                 "ticket_id",
                 *[F.when(newer, F.col(f"l.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols],
                 F.col(f"s.{self.PART}").alias("_old_month"))
-            # A ticket stays in the partition it was first stored in: one that loses its last row isn't rewritten.
-            merged = merged.withColumn(self.PART, F.coalesce("_old_month", self._month()))
-            # Months a batch touches: a short list, bounded by the calendar.
-            months = [r[0] for r in merged.select(F.col(self.PART).alias("m"))
-                      .union(merged.where(F.col("_old_month").isNotNull()).select(F.col("_old_month").alias("m")))
-                      .distinct().collect()]
-            untouched = (stored.where(F.col(self.PART).isin(months))
-                         .join(ids, "ticket_id", "left_anti"))
-            rewritten = (untouched.select("ticket_id", *cols, self.PART)
-                         .unionByName(merged.select("ticket_id", *cols, self.PART)))
-            # The new contents read the table being replaced, so materialise them in
-            # the shared checkpoint folder first; this also cuts the lineage.
-            rewritten = rewritten.checkpoint(eager=True)
-            (rewritten.select(*TICKET_COLUMNS, "last_change_id", "last_changed_at", self.PART)
-             .repartitionByRange(self.PART, "ticket_id").sortWithinPartitions("ticket_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.PART).parquet(self.path))
+            # A ticket stays in the month it was first stored under, so none has to leave a month.
+            merged = merged.withColumn(self.PART, F.coalesce("_old_month", self._month())).drop("_old_month").persist()
+            try:
+                # Months a batch touches: a short list, bounded by the calendar.
+                months = [r[0] for r in merged.select(self.PART).distinct().collect()]
+                untouched = self.table.read(months).join(latest.select("ticket_id"), "ticket_id", "left_anti")
+                self.table.write(untouched.unionByName(merged), "ticket_id", months)
+            finally:
+                merged.unpersist()
         finally:
             latest.unpersist()
 

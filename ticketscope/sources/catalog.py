@@ -1,7 +1,7 @@
 """Session views, databases and saved tables.
 
 Saved tables are Parquet by default (any installed format can be passed) and
-always have an explicit location under the session's warehouse folder, so a
+always have an explicit location under their database's folder, so a
 rerun overwrites the same folder instead of failing on files that a
 forgotten catalog entry left behind.
 """
@@ -38,9 +38,8 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
-    """Folder a saved table lives in: `<warehouse>/<database>.db/<table>`."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{database}.db/{table}"
+    """Folder a saved table lives in: `<location of the database>/<table>`."""
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
 
 
 def save_table(df: DataFrame, database: str, table: str, fmt: str = "parquet",
