@@ -16,7 +16,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +62,10 @@ class ByteTokens:
             return self._slow.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 
+    def spelled(self, ids: list[int]) -> bytes:
+        """The bytes that the ids stand for."""
+        return self._fast.decode_bytes(ids)
+
 
 class PieceTokens:
     """A SentencePiece vocabulary: ids of a text, and the bytes of each id."""
@@ -76,6 +79,10 @@ class PieceTokens:
         """Ids of the text, before which the model puts a space."""
         return self._pieces.encode(text, num_threads=1)
 
+    def spelled(self, ids: list[int]) -> bytes:
+        """The bytes that the ids stand for."""
+        return b"".join(map(self.spelling.__getitem__, ids))
+
 
 @cache
 def _vocabularies(byte_spec: bytes, piece_model: bytes) -> tuple:
@@ -136,7 +143,7 @@ def aligned_texts(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFra
                        "groups_sha256": "", "links": []}
                 if text:
                     wanted, ids_a, ids_b = f" {text}".encode(), a.encode(f" {text}"), b.encode(text)
-                    if all(b"".join(map(v.spelling.__getitem__, ids)) == wanted for v, ids in ((a, ids_a), (b, ids_b))):
+                    if a.spelled(ids_a) == wanted and b.spelled(ids_b) == wanted:
                         ids_a, ids_b = np.array(ids_a), np.array(ids_b)
                         ends_a, ends_b = np.cumsum(length_a[ids_a]), np.cumsum(length_b[ids_b])
                         group_a, group_b, left, right = coalesced(ends_a, ends_b)
@@ -157,7 +164,7 @@ def aligned_texts(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFra
 
 def _table(rows: list[dict]) -> pa.RecordBatch:
     links = pa.ListArray.from_arrays(np.cumsum([0, *(len(r["links"]) for r in rows)]).astype(np.int32),
-                                     np.fromiter(chain.from_iterable(r["links"] for r in rows), dtype=np.int64))
+                                     np.concatenate([np.asarray(r["links"], dtype=np.int64) for r in rows]))
     plain = {c: pa.array([r[c] for r in rows], pa.string() if c == "groups_sha256" else pa.int64()) for c in rows[0] if c != "links"}
     return pa.RecordBatch.from_pydict(plain | {"links": links})
 
