@@ -31,8 +31,8 @@ RECORD = "page_id long, url string, record_type string, refers_to long, payload_
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    local = re.sub(r"^file:/+", "/", path)
+    """The file system of a path or URI, and the path in it; Spark's s3a:// and s3n:// name the same store as s3://."""
+    local = re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", path))
     return (fs.LocalFileSystem(), local) if "://" not in local else fs.FileSystem.from_uri(local)
 
 
