@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ticketscope.llm.chat import ChatTemplate, format_conversations, read_back
-from ticketscope.llm.decontaminate import benchmark_matches, without_benchmark
+from ticketscope.llm.decontaminate import with_matches, without_benchmark
 from ticketscope.llm.embedding_dedup import embedding_groups, similar_pairs
 from ticketscope.llm.html_text import main_text
 from ticketscope.llm.language import known_language, language_of, learn_languages
@@ -134,7 +134,7 @@ def test_benchmark_windows(spark):
     text = f"Intro é words. {item.upper().replace(' ', ' - ')} More words follow."
     bench = spark.createDataFrame([(7, item), (8, "ok!"), (9, None), (None, ""), (10, "?!")], "item_id long, text string")
     docs = spark.createDataFrame([(1, text), (2, "nothing here"), (3, None), (4, ""), (5, "well OK then")], "doc_id long, text string")
-    got = {r.doc_id: r.m for r in docs.select("doc_id", benchmark_matches(spark, bench)("text").alias("m")).collect()}
+    got = {r.doc_id: r.m for r in with_matches(docs, bench, "m").collect()}
     assert (got[1]["n_hit"], got[1]["items"]) == (15, [7])
     span = got[1]["spans"][0]
     assert text[span.start:span.stop].startswith("WHAT") and text[span.start:span.stop].endswith("WHY")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ticketscope.llm.tables import checkpointed, read
 from ticketscope.sources.catalog import run_folder
 
+RANGES_A_TASK = 4
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -151,6 +152,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, batch_bytes: i
     """All records of the archives at `path`; a revisit has no payload of its own.
 
     Tasks share the ranges of the indexes, so one large archive is read by many.
+    Their number grows with the bytes: `RANGES_A_TASK` ranges of `batch_bytes` each.
     """
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +184,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True, batch_bytes: i
             for k in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_pylist(rows[k:k + 256], kind)
 
-    ranges = archives.select("path").mapInArrow(located, "path string, offset long, lengths array<long>")
-    return ranges.repartition(F.xxhash64("path", "offset")).mapInArrow(fetched, RECORD)
+    ranges = checkpointed(archives.select("path").mapInArrow(located, "path string, offset long, lengths array<long>"))
+    return ranges.repartition(-(-ranges.count() // RANGES_A_TASK) or 1).mapInArrow(fetched, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
