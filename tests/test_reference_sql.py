@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 
 ORDERED = {"daily_backlog", "daily_metrics", "daily_volume", "team_csat_trends", "team_csat_trends_by_year",
            "agent_leaderboard", "hourly_load_profile", "csat_distribution", "monthly_team_scorecard",
-           "daily_metrics_rolling_7d", "top_members_by_tickets", "agent_weekly_head"}
+           "daily_metrics_rolling_7d", "top_members_by_tickets", "agent_weekly_head", "csat_by_waiting_time"}
 
 JOBS = [n for n in available() if hasattr(jobs, n)]
 

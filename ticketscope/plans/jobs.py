@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketscope.operators import changefeed, effects, enrich, models, quality
-from ticketscope.plans import deidentify, extract, refresh, reports, ticket_reports, workload
+from ticketscope.plans import deidentify, extract, forecast, refresh, reports, satisfaction, ticket_reports, workload
 from ticketscope.sources import catalog, export
 from ticketscope.sources.desk import read_desk, read_table
 from ticketscope.sources.schemas import TICKET_COLUMNS
@@ -238,6 +238,22 @@ def comment_phrase_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_reports.comment_phrase_counts(read_table(spark, folder, "survey_responses"))
 
 
+def comment_words_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of survey comments, and how much they go with unhappy ratings."""
+    return satisfaction.comment_words_by_rating(read_table(spark, folder, "survey_responses"))
+
+
+def csat_by_waiting_time(spark: SparkSession, folder: str) -> DataFrame:
+    """CSAT by minutes to resolution, with the best falling curve."""
+    return satisfaction.csat_by_waiting_time(_facts(spark, folder))
+
+
+def ticket_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily tickets per team, forecast for the last and the next four weeks."""
+    return forecast.ticket_volume_forecast(read_table(spark, folder, "support_tickets"),
+                                           quality.clean_agents(read_table(spark, folder, "agents")))
+
+
 def resolution_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact resolution-time percentiles per team."""
     return ticket_reports.resolution_time_quantiles(_resolved(spark, folder),
