@@ -9,6 +9,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ticketscope.llm.chat import ChatTemplate, format_conversations, read_back
@@ -18,7 +20,7 @@ from ticketscope.llm.html_text import main_text
 from ticketscope.llm.language import known_language, language_of, learn_languages
 from ticketscope.llm.lattice_score import Lattice, text_scores
 from ticketscope.llm.mixing import mixed, shard_quotas, source_targets
-from ticketscope.llm.shingle_join import SignatureTree, _sharing, one_of_each_group, part_keys, shingle_components
+from ticketscope.llm.shingle_join import SignatureTree, _packed, _repeated, _sharing, one_of_each_group, part_keys, shingle_components
 from ticketscope.llm.suffix_dedup import suffix_array, with_windows, without_repeats
 from ticketscope.llm.warc import read_archives, with_revisits, write_archives
 
@@ -82,6 +84,20 @@ def test_common_parts_are_joined_without_a_window(spark):
     assert {tuple(r) for r in met.collect()} == {(3, 3), (3, 5)}
 
 
+def test_parts_are_sent_in_few_bytes_and_repeated_ones_found():
+    rng = np.random.default_rng(5)
+    sent = []
+    for k in range(3):  # part 7 is in every document, part 8 once in each batch
+        part = np.concatenate([rng.integers(9, 1 << 63, 200_000, dtype=np.uint64), np.full(1000, 7, np.uint64), np.array([8], np.uint64)])
+        sent.append(_packed(part, np.arange(len(part), dtype=np.uint64) // np.uint64(200) + np.uint64(1000 * k)))
+    table = pa.Table.from_batches(sent)
+    assert pc.sum(pc.binary_length(table["keys"])).as_py() < 5.2 * 600_000
+    groups = [table.filter(pc.equal(table["part_group"], g)) for g in pc.unique(table["part_group"]).to_pylist()]
+    found = pa.concat_tables([_repeated(g) for g in groups]).group_by("part").aggregate([("doc_id", "count")])
+    assert sorted(found["doc_id_count"].to_pylist()) == [3, 3003]
+    assert max(g.num_rows for g in groups) <= 6
+
+
 def test_signature_tree_connects_what_links_connect():
     rng = np.random.default_rng(3)
     core = rng.integers(0, 1 << 63, 100, dtype=np.uint64)

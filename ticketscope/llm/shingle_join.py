@@ -13,7 +13,7 @@ document; what that leaves unlinked is compared with every chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import count
 
@@ -28,6 +28,10 @@ from ticketscope.llm.textbytes import LOWER, chunks, mix, prefix_sums, span_hash
 
 LEAF = 32
 CHUNK_DOCS, CHUNK_SHINGLES = 256, 1 << 20
+#: Parts are compared in so many groups; a task packs about so many parts at a time for them.
+GROUP_BITS, PACKED_PARTS = 12, 1 << 19
+#: Bytes of a part's hash that are kept within its group.
+KEY_BYTES = 5
 #: Up to so many parts, a set is dealt again by another hash until all parts that it keeps are filled.
 FEW_PARTS = 16
 
@@ -187,7 +191,7 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                                                       "doc_id": np.repeat([i for i, _ in found], [len(x) for _, x in found])})
                     found, n = [], 0
 
-    met = _sharing(docs.mapInArrow(keyed, "part long, doc_id long"))
+    met = _sharing(docs, keyed)
     first_copy = sets.join(different.select("set_a", "set_b", F.col("doc_id").alias("one")), ["set_a", "set_b"]).select("doc_id", "one")
     blocks = (_merged(met).join(first_copy, "doc_id").select("block", F.col("one").alias("doc_id"))
               .join(first_copy.toDF("block", "one"), "block")
@@ -227,18 +231,78 @@ def shingle_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _sharing(parts: DataFrame) -> DataFrame:
-    """Blocks (block, doc_id) of the documents that have one of `parts` (part, doc_id) in common, named after the smallest.
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """The lowest `width` bytes of each value: all first bytes, then all second ones, so equal high bytes compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-    Nearly all parts occur once. They are dropped first, by a count that needs no doc_id, and the shuffle
-    files of that count go before `parts` is shuffled again. Blocks are then named by an aggregation and
+
+def _values(planes: bytes, n: int) -> np.ndarray:
+    """The `n` values that `_planes` packed."""
+    read = np.frombuffer(planes, dtype=np.uint8).reshape(-1, n)
+    out = np.zeros((n, 8), dtype=np.uint8)
+    out[:, :len(read)] = read.T
+    return out.view("<u8").ravel()
+
+
+def _packed(part: np.ndarray, doc_id: np.ndarray) -> pa.RecordBatch:
+    """Rows (part_group, n, known, keys, ids) with one entry of each part, and one row with all entries of parts that repeat here.
+
+    So a part that very many documents have adds few entries to its group.
+    """
+    key = mix(part.astype(np.uint64)) >> np.uint64(64 - GROUP_BITS - 8 * KEY_BYTES)
+    _, first, at, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    again = times[at] > 1
+    first.sort()
+    group = (key[first] >> np.uint64(8 * KEY_BYTES)).astype(np.int64)
+    order = first[np.argsort(group, kind="stable")]
+    cuts = np.flatnonzero(np.diff(np.sort(group), prepend=-1, append=-1))
+    rows = [(int(key[order[x]] >> np.uint64(8 * KEY_BYTES)), int(y - x), False, _planes(key[order[x:y]], KEY_BYTES), _planes(doc_id[order[x:y]]))
+            for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
+    if again.any():
+        rows.append((rows[len(rows) // 2][0], int(again.sum()), True, _planes(key[again]), _planes(doc_id[again])))
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+        zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
+        ["part_group", "n", "known", "keys", "ids"])
+
+
+def _repeated(group: pa.Table) -> pa.Table:
+    """(part, doc_id) of the parts that occur more than once in the rows of one part_group."""
+    keys, ids, known = [], [], []
+    for row in group.to_pylist():
+        keys.append(_values(row["keys"], row["n"]) | np.uint64(0 if row["known"] else row["part_group"] << 8 * KEY_BYTES))
+        ids.append(_values(row["ids"], row["n"]))
+        known.append(np.full(row["n"], row["known"]))
+    key, doc_id, told = np.concatenate(keys), np.concatenate(ids), np.concatenate(known)
+    new = np.flatnonzero(~told)
+    _, at, times = np.unique(key[new], return_inverse=True, return_counts=True)
+    told[new] = times[at] > 1
+    return pa.table({"part": key[told].view(np.int64), "doc_id": doc_id[told].view(np.int64)})
+
+
+def _sharing(rows: DataFrame, parts: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """Blocks (block, doc_id) of the documents that have a part in common, named after the smallest.
+
+    `parts` turns batches of `rows` into batches (part, doc_id). Nearly all parts occur once. To drop them,
+    all parts are shuffled once, packed into a few bytes each: 52 bits of a hash, as a chance match only brings
+    two more documents together to be compared. Blocks are then named by an aggregation and
     joined back, so the rows of a very common part can be split between tasks.
     """
-    repeated = checkpointed(parts.groupBy("part").count().where("count > 1").select("part"))
-    rows = checkpointed(parts.join(repeated, "part"))
-    shared = (rows.groupBy("part").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in parts(batches):
+            held.append([batch.column(c).to_numpy().view(np.uint64) for c in ("part", "doc_id")])
+            n += batch.num_rows
+            if n >= PACKED_PARTS:
+                yield _packed(*map(np.concatenate, zip(*held, strict=True)))
+                held, n = [], 0
+        if n:
+            yield _packed(*map(np.concatenate, zip(*held, strict=True)))
+
+    met = checkpointed(rows.mapInArrow(packed, "part_group int, n int, known boolean, keys binary, ids binary")
+                       .groupBy("part_group").applyInArrow(_repeated, "part long, doc_id long"))
+    shared = (met.groupBy("part").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last"))
               .where("block < last").select("part", "block"))
-    return rows.join(shared, "part").select("block", "doc_id").distinct()
+    return met.join(shared, "part").select("block", "doc_id").distinct()
 
 
 def _merged(met: DataFrame) -> DataFrame:
