@@ -47,3 +47,8 @@ def test_episodes_of_a_busy_member(spark):
         k: (len(own), sum(t.closed_at is None for t in own), len({t.agent_id for t in own} - {None}),
             None if any(t.closed_at is None for t in own) else max(t.closed_at for t in own)) for k, own in want.items()}
     assert len(got) > 2
+
+
+def test_episodes_send_each_ticket_once(spark):
+    plan = contact_episodes(busy_desk(spark), spark.createDataFrame([], SURVEYS))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan

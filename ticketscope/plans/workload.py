@@ -46,9 +46,11 @@ def contact_episodes(tickets: DataFrame, surveys: DataFrame, gap_days: int = 7)
     ratings = (surveys.where("csat_rating IS NOT NULL").groupBy("ticket_id", "member_id")
                .agg(F.sum("csat_rating").alias("_ratings"), rows().alias("_rated")))
     closed = F.count("closed_at")
+    # Sets, as two distinct counts would send each ticket three times.
+    different = lambda column: F.size(F.collect_set(column)).cast("long")
     return (own.join(ratings, ["ticket_id", "member_id"], "left")
             .groupBy(F.coalesce("_start", "_since").ticket_id.alias("first_ticket_id"), "member_id")
             .agg(rows().alias("tickets"), (rows() - closed).alias("open_tickets"),
-                 F.count_distinct("agent_id").alias("agents"), F.count_distinct(folded("channel")).alias("channels"),
+                 different("agent_id").alias("agents"), different(folded("channel")).alias("channels"),
                  F.min("created_at").alias("started_at"), F.when(rows() == closed, F.max("closed_at")).alias("settled_at"),
                  rounded_ratio(F.sum("_ratings"), F.sum("_rated")).alias("avg_csat")))
