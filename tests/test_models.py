@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketscope.operators import models
+from ticketscope.operators.effects import fit_effects
 from ticketscope.plans import jobs
 from ticketscope.plans.reference import reference_sql
 from tests.compare import duck
@@ -95,3 +96,14 @@ def test_effects_match_exact_minimiser(spark, folder):
         assert got[agent].ratings == counts[agent]
         assert abs(got[agent].effect - e) <= 1e-3
         assert abs(got[agent].adjusted_csat - (mu + e)) <= 1e-3 * abs(mu + e)
+
+
+def test_a_round_of_the_effects_fit_has_few_jobs(spark):
+    # Made-up ratings of 20 agents by 50 members.
+    ratings = spark.createDataFrame([(f"A{k % 20}", f"M{k * k % 50}", 1 + k * 7 % 5) for k in range(400)], "agent_id string, member_id string, rating long")
+    spark.sparkContext.setJobGroup("effects", "effects")
+    rounds = fit_effects(ratings).iterations
+    spark.sparkContext.setJobGroup("others", "others")
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("effects"))
+    print(jobs_run, rounds)
+    assert jobs_run <= 9 * (rounds + 2)
