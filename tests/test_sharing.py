@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import pathlib
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from tests.compare import rows_of
 from tests.conftest import data_dir
 from ticketscope.plans import extract, jobs
 from ticketscope.plans.deidentify import GROUP, keyed_id
+from ticketscope.sources import export
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -49,3 +51,10 @@ def test_export_shows_only_common_combinations(spark, scratch_dir, folder):
     assert rows_of(map(tuple, again)) == rows_of(map(tuple, rows))
     other = jobs.deidentified_export(spark, path, f"{scratch_dir}/other", k=k)
     assert not {r.ticket_key for r in rows} & {r.ticket_key for r in other.collect()}
+
+
+def test_large_export_has_files_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 100, raising=False)
+    rows = jobs.deidentified_export(spark, data_dir("sf0.001"), f"{scratch_dir}/out").count()
+    files = list(pathlib.Path(scratch_dir, "out").glob("*.csv"))
+    assert rows > 500 and len(files) >= rows / 100

@@ -11,6 +11,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Marks a quoted empty field on reading, to tell an empty string from NULL
 # (an unquoted empty field). A control character never written by the export.
 _EMPTY = "\u0001"
+# Fields may hold line breaks, so one task reads a whole file: longer results are cut into more files.
+ROWS_PER_FILE = 250_000
 
 _OPTIONS = {
     "header": "true",
@@ -26,7 +28,8 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, one_file: bool = True) -> None:
     """Write df as CSV with a header into `path`, replacing earlier contents; large tables need several files."""
-    (df.coalesce(1) if one_file else df).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    writer = df.coalesce(1).write if one_file else df.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
