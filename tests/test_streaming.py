@@ -92,6 +92,27 @@ def test_incremental_wide_table(spark, responses_first):
     assert_same(result, duck(data_dir(SOURCE)), reference_sql("dashboard_data"))
 
 
+def test_tickets_and_their_responses_are_built_in_once(spark):
+    from ticketscope.sources.desk import read_table
+    from ticketscope.streaming.incremental import IncrementalDashboard
+    folder, root = _landing(["agents", "members", "support_tickets", "survey_responses"]), tempfile.mkdtemp(prefix="incremental-")
+    jobs.incremental_dashboard_append(spark, folder, root)
+    dash = IncrementalDashboard(spark, root, read_table(spark, folder, "agents"), read_table(spark, folder, "members"))
+    assert dash.wide.version() == 0
+    jobs.incremental_dashboard_append(spark, folder, root)  # nothing new
+    assert dash.wide.version() == 0
+
+
+def test_days_noted_by_a_stopped_run_are_built_by_the_next(spark, monkeypatch):
+    from ticketscope.streaming.incremental import IncrementalDashboard
+    folder, root = _landing(["agents", "members", "support_tickets", "survey_responses"]), tempfile.mkdtemp(prefix="incremental-")
+    with monkeypatch.context() as m:
+        m.setattr(IncrementalDashboard, "_rebuild", lambda self: None)
+        assert jobs.incremental_dashboard_append(spark, folder, root).isEmpty()
+    result = jobs.incremental_dashboard_append(spark, folder, root)
+    assert_same(result, duck(data_dir(SOURCE)), reference_sql("dashboard_data"))
+
+
 def test_partial_sums_compaction_keeps_totals(spark):
     from ticketscope.streaming.aggregates import PartialSums
     sink = PartialSums(spark, tempfile.mkdtemp(prefix="partials-"), ["k"], ["n"])
