@@ -105,5 +105,4 @@ def test_a_round_of_the_effects_fit_has_few_jobs(spark):
     rounds = fit_effects(ratings).iterations
     spark.sparkContext.setJobGroup("others", "others")
     jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("effects"))
-    print(jobs_run, rounds)
     assert jobs_run <= 9 * (rounds + 2)
