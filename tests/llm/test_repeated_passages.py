@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from ticketscope.llm.suffix_dedup import without_repeats
 
 
@@ -13,3 +16,10 @@ def test_a_passage_of_fifty_words_is_cut(spark):
     assert 200 < len(passage) < 350
     kept = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert kept == {0: f"{own[0]} 00 end", 1: f"{own[1]} 11 end"} | {k: texts[k] for k in (2, 3, 4)}
+
+
+def test_each_text_is_cut_once(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        without_repeats(docs).explain()
+    assert plan.getvalue().count("ArrowEvalPython") == 1
